@@ -61,6 +61,7 @@ class TableSpec:
     fields: tuple[tuple[str, T.DataType], ...]
     key: str = "id"
     tracked: tuple[str, ...] = ()
+    history_key: str = "id"
     extra_fields: tuple[tuple[str, T.DataType], ...] = field(default_factory=tuple)
 
     @property
@@ -117,6 +118,7 @@ STUDENTS = TableSpec(
         ("created_at", _TS), ("updated_at", _TS),
     ),
     tracked=("student_name", "email", "enrollment_date"),
+    history_key="student_id",
 )
 
 TEACHERS = TableSpec(
@@ -126,6 +128,7 @@ TEACHERS = TableSpec(
         ("id", _L), ("teacher_name", _S), ("email", _S), ("created_at", _TS), ("updated_at", _TS),
     ),
     tracked=("teacher_name", "email"),
+    history_key="teacher_id",
 )
 
 SPECS = {s.name: s for s in (SUBMISSIONS, STUDENTS, TEACHERS)}
