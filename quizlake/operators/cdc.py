@@ -48,7 +48,14 @@ def decode(bronze: DataFrame, spec: TableSpec, with_extra: bool = False) -> Data
     """
     env = F.from_json(F.col("value"), spec.envelope_schema(with_extra=True),
                       {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"})
-    df = bronze.select("topic", "partition", "offset", "kafka_timestamp", "value", env.alias("_e"))
+    # The parse is expensive and every later column reads it. A filter placed on
+    # a derived column would otherwise be pushed below the parsing projection
+    # with the parse inlined once per reference. Emitting the parsed envelope
+    # from a generator makes it a generated column, which filters cannot be
+    # pushed beneath, so each message is parsed exactly once. Filters on raw
+    # message columns belong on the input, before decoding.
+    df = bronze.select("topic", "partition", "offset", "kafka_timestamp", "value",
+                       F.explode(F.array(env)).alias("_e"))
     op = F.col("_e.op")
     op_ok = F.coalesce(op.isin(*VALID_OPS), F.lit(False))
     image = F.when(op == DELETE_OP, F.col("_e.before")).otherwise(F.col("_e.after"))

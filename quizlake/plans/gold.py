@@ -116,18 +116,14 @@ def normalized_option(col: Column) -> Column:
     return F.upper(F.regexp_replace(col, r"^\s+|\s+$", ""))
 
 
-def fact_question_answer(answers: DataFrame, questions: DataFrame,
-                         submission_state: DataFrame) -> DataFrame:
-    """One row per answer submission.
-
-    ``is_revisited``: an earlier row, by ``(submitted_at, id)``, exists for the
-    same attempt and question (a retried store call counts). ``is_correct`` is
-    null when the option, the question or its key is missing.
-    """
+def answer_facts_unflagged(answers: DataFrame, questions: DataFrame,
+                           submission_state: DataFrame) -> DataFrame:
+    """Answer fact columns except ``is_revisited``: row-wise work and two
+    lookups (the question's key, the attempt's student), no window, so the same
+    function serves a stream."""
     a = answers.alias("x")
     q = questions.select(F.col("id").alias("q_id"), "correct_answer")
     st = submission_state.select(F.col("id").alias("att_id"), F.col("student_id").alias("att_student"))
-    w = Window.partitionBy("submission_id", "question_id").orderBy("submitted_at", "id")
     j = a.join(q, F.col("x.question_id") == F.col("q_id"), "left") \
          .join(st, F.col("x.submission_id") == F.col("att_id"), "left")
     correct = F.when(F.col("selected_option").isNull() | F.col("q_id").isNull()
@@ -136,11 +132,31 @@ def fact_question_answer(answers: DataFrame, questions: DataFrame,
     return j.select(
         F.col("id").alias("answer_id"), "submission_id", F.col("att_student").alias("student_id"),
         "question_id", "test_id", "session_id", correct.alias("is_correct"),
-        (F.row_number().over(w) > 1).alias("is_revisited"),
         epoch_diff("submitted_at", "opened_at").alias("time_taken_for_question_seconds"),
         F.col("submitted_at").alias("question_submission_timestamp"))
 
 
+ANSWER_FACT_COLUMNS = ["answer_id", "submission_id", "student_id", "question_id", "test_id", "session_id",
+                       "is_correct", "is_revisited", "time_taken_for_question_seconds",
+                       "question_submission_timestamp"]
+
+
+def fact_question_answer(answers: DataFrame, questions: DataFrame,
+                         submission_state: DataFrame) -> DataFrame:
+    """One row per answer submission.
+
+    ``is_revisited``: an earlier row, by ``(submitted_at, id)``, exists for the
+    same attempt and question (a retried store call counts). ``is_correct`` is
+    null when the option, the question or its key is missing. The window is
+    partitioned by attempt and question; the attempt join before it already
+    hash-partitions the rows by attempt, which satisfies the window, so the
+    answers are shuffled once.
+    """
+    base = answer_facts_unflagged(answers, questions, submission_state)
+    w = Window.partitionBy("submission_id", "question_id").orderBy("question_submission_timestamp", "answer_id")
+    return base.withColumn("is_revisited", F.row_number().over(w) > 1).select(*ANSWER_FACT_COLUMNS)
+
+
 def fact_session(sessions: DataFrame) -> DataFrame:
     return sessions.select(
         F.col("id").alias("session_id"), "student_id", "test_id",

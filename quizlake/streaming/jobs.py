@@ -123,12 +123,15 @@ def restart_run(spark: SparkSession, landing: str, root: str, stop_after: int =
 
 
 def incremental_gold(spark: SparkSession, source: str, sessions: DataFrame, root: str,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+                     max_files_per_trigger: int | None = None, trigger: str | None = None) -> DataFrame | None:
     spec = SUBMISSIONS
     bronze = cdc.bronze_ingest(message_stream(spark, source, max_files_per_trigger))
-    q = (bronze.writeStream.option("checkpointLocation", f"{root}/checkpoints/gold")
-         .foreachBatch(p.attempt_fact_batch_function(spark, spec, f"{root}/state", f"{root}/fact", sessions))
-         .trigger(availableNow=True).start())
+    accepted = p.newer_changes(cdc.valid_changes(cdc.decode(bronze, spec)), spec)
+    w = (accepted.writeStream.option("checkpointLocation", f"{root}/checkpoints/gold")
+         .foreachBatch(p.attempt_fact_batch_function(f"{root}/fact", spec, sessions)))
+    q = (w.trigger(availableNow=True) if trigger is None else w.trigger(processingTime=trigger)).start()
+    if trigger is not None:
+        return None
     _finish(q)
     return p.attempt_fact(spark, f"{root}/fact")
 
@@ -160,11 +163,19 @@ def run_stream_live_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_answers(spark: SparkSession, source: str, questions: DataFrame, attempts: DataFrame,
-                        root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    q = (p.answers_stream(spark, source, max_files_per_trigger).writeStream
-         .option("checkpointLocation", f"{root}/checkpoints/answers")
-         .foreachBatch(p.answer_fact_batch_function(spark, f"{root}/fact", questions, attempts))
-         .trigger(availableNow=True).start())
+                        root: str, max_files_per_trigger: int | None = None,
+                        trigger: str | None = None) -> DataFrame | None:
+    """Answer fact kept current as answers arrive: each new answer is looked up
+    against the static question and attempt tables, then flagged per pair."""
+    from quizlake.plans import gold
+
+    facts = gold.answer_facts_unflagged(p.answers_stream(spark, source, max_files_per_trigger),
+                                        questions, attempts)
+    w = (p.flag_revisits(facts).writeStream.option("checkpointLocation", f"{root}/checkpoints/answers")
+         .foreachBatch(p.answer_fact_batch_function(f"{root}/fact")))
+    q = (w.trigger(availableNow=True) if trigger is None else w.trigger(processingTime=trigger)).start()
+    if trigger is not None:
+        return None
     _finish(q)
     return p.answer_fact(spark, f"{root}/fact")
 

@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from quizlake.operators import cdc
 from quizlake.plans import gold
@@ -117,35 +118,52 @@ def latest_version(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 # ------------------------------------------------------------------ incremental gold
 
-def attempt_fact_batch_function(spark: SparkSession, spec: TableSpec, state_root: str, fact_root: str,
-                                sessions: DataFrame):
-    """Apply the batch to the attempt state, then recompute fact rows only for
-    the attempt ids changed in the batch: replaced rows, or a removal marker
-    where the attempt no longer exists. Other attempts' rows are not written."""
+def newer_changes(changes: DataFrame, spec: TableSpec) -> DataFrame:
+    """Per key and micro-batch, the batch's latest change, passed on only if it
+    is newer by ``(ts_ms, offset)`` than every change applied before.
+
+    The last applied order per key lives in Spark's streaming state store
+    (checkpointed with the query), so a micro-batch touches only its own keys
+    and never scans stored output; a replayed batch restarts from the state of
+    the previous batch and emits the same rows.
+    """
+    cols = ["op", "ts_ms", "offset", "change_ts", *[c for c in spec.columns]]
+    narrowed = changes.select(*cols)
+    out_schema = narrowed.schema
+
+    def accept(key, batches, state):
+        import pandas as pd
+
+        pdf = pd.concat(list(batches), ignore_index=True)
+        if pdf.empty:
+            return
+        best = pdf.sort_values(["ts_ms", "offset"], kind="stable").iloc[[-1]]
+        order = (int(best["ts_ms"].iloc[0]), int(best["offset"].iloc[0]))
+        if state.exists and tuple(state.get) >= order:
+            return
+        state.update(order)
+        yield best
+
+    return narrowed.groupBy(spec.key).applyInPandasWithState(
+        accept, out_schema, "ts_ms long, offset long", "append", GroupStateTimeout.NoTimeout)
+
+
+def attempt_fact_batch_function(fact_root: str, spec: TableSpec, sessions: DataFrame):
+    """``foreachBatch`` body over :func:`newer_changes`: fact rows for the
+    attempts whose state moved forward in this batch (replaced rows, or removal
+    markers for deletes). Other attempts' rows are not written."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        decoded = cdc.decode(batch, spec).persist()
-        try:
-            reduced = cdc.reduce_latest(cdc.valid_changes(decoded), spec) \
-                         .withColumn("silver_processed_at", F.current_timestamp())
-            write_batch(reduced, state_root, batch_id)
-            changed = reduced.select("id").distinct()
-            rows = read_batches(spark, state_root, upto=batch_id).join(changed, "id", "left_semi")
-            latest = resolve_state(rows, spec)
-            live = cdc.state_view(latest, spec, F.col("silver_processed_at"))
-            fact = gold.fact_student_test_attempt(live, sessions).withColumn("_deleted", F.lit(False))
-            gone = (latest.where(F.col("op") == "d").select(F.col("id").alias("submission_id"))
-                    .join(fact.select("submission_id"), "submission_id", "left_anti"))
-            removed = gone.select("submission_id", *[F.lit(None).cast(f.dataType).alias(f.name)
-                                                     for f in fact.schema.fields
-                                                     if f.name not in ("submission_id", "_deleted")],
-                                  F.lit(True).alias("_deleted")).select(*fact.columns)
-            write_batch(fact.unionByName(removed).withColumn("_batch", F.lit(batch_id)), fact_root, batch_id)
-        finally:
-            decoded.unpersist()
-        maybe_snapshot(spark, state_root, batch_id, lambda r: resolve_state(r, spec), SNAPSHOT_EVERY)
-        maybe_snapshot(spark, fact_root, batch_id, lambda r: latest_version(r, ["submission_id"]),
-                       SNAPSHOT_EVERY)
+        live = cdc.state_view(batch, spec)
+        fact = gold.fact_student_test_attempt(live, sessions).withColumn("_deleted", F.lit(False))
+        gone = batch.where(F.col("op") == "d").select(F.col("id").alias("submission_id"))
+        removed = gone.select("submission_id", *[F.lit(None).cast(f.dataType).alias(f.name)
+                                                 for f in fact.schema.fields
+                                                 if f.name not in ("submission_id", "_deleted")],
+                              F.lit(True).alias("_deleted")).select(*fact.columns)
+        write_batch(fact.unionByName(removed).withColumn("_batch", F.lit(batch_id)), fact_root, batch_id)
+        maybe_snapshot(batch.sparkSession, fact_root, batch_id,
+                       lambda r: latest_version(r, ["submission_id"]), SNAPSHOT_EVERY)
 
     return apply
 
@@ -185,29 +203,51 @@ def sessions_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
 ANSWER_FACT_KEY = ["answer_id"]
 
 
-def answer_fact_batch_function(spark: SparkSession, fact_root: str, questions: DataFrame,
-                               attempts: DataFrame):
-    """Add the batch's answers to the answer fact and re-flag revisits of the
-    (attempt, question) pairs the batch touches; rows of other pairs are not
-    written."""
+def flag_revisits(facts: DataFrame) -> DataFrame:
+    """Revisit flags kept current per (attempt, question) in the state store.
+
+    The state of a pair is its earliest answer so far (the only one not
+    revisited). New answers of a pair are flagged against it; when a late-synced
+    answer comes earlier, the stored earliest answer is emitted again with
+    ``is_revisited`` true. Only pairs present in the micro-batch are touched.
+    """
+    cols = gold.ANSWER_FACT_COLUMNS
+    unflagged = facts.withColumn("is_revisited", F.lit(False)).select(*cols)
+    schema = unflagged.schema
+
+    def flag(key, batches, state):
+        import pandas as pd
+
+        pdf = pd.concat(list(batches), ignore_index=True)
+        if pdf.empty:
+            return
+        pdf = pdf.sort_values(["question_submission_timestamp", "answer_id"], kind="stable")
+        pdf["is_revisited"] = True
+        head = pdf.iloc[0]
+        first = (head["question_submission_timestamp"], int(head["answer_id"]))
+        out = [pdf]
+        if state.exists:
+            old = pd.DataFrame([state.get], columns=cols)
+            old_first = (pd.Timestamp(old["question_submission_timestamp"].iloc[0]), int(old["answer_id"].iloc[0]))
+            if (pd.Timestamp(first[0]), first[1]) < old_first:
+                old["is_revisited"] = True
+                out.append(old)
+                pdf.iloc[0, pdf.columns.get_loc("is_revisited")] = False
+                state.update(tuple(pdf.iloc[0][c] for c in cols))
+        else:
+            pdf.iloc[0, pdf.columns.get_loc("is_revisited")] = False
+            state.update(tuple(pdf.iloc[0][c] for c in cols))
+        yield pd.concat(out, ignore_index=True)[cols]
+
+    return unflagged.groupBy("submission_id", "question_id").applyInPandasWithState(
+        flag, schema, schema, "append", GroupStateTimeout.NoTimeout)
 
+
+def answer_fact_batch_function(fact_root: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
-        new = gold.fact_question_answer(batch, questions, attempts)
-        pairs = batch.select("submission_id", "question_id").distinct()
-        stored = read_batches(spark, fact_root, upto=batch_id - 1) if batch_id > 0 else None
-        cols = new.columns
-        if stored is not None:
-            old = latest_version(stored, ANSWER_FACT_KEY).join(pairs, ["submission_id", "question_id"],
-                                                               "left_semi").select(*cols)
-            old = old.join(new.select("answer_id"), "answer_id", "left_anti")
-            both = new.unionByName(old)
-        else:
-            both = new
-        w = Window.partitionBy("submission_id", "question_id").orderBy("question_submission_timestamp",
-                                                                       "answer_id")
-        flagged = both.withColumn("is_revisited", F.row_number().over(w) > 1).select(*cols)
-        write_batch(flagged.withColumn("_batch", F.lit(batch_id)), fact_root, batch_id)
-        maybe_snapshot(spark, fact_root, batch_id, lambda r: latest_version(r, ANSWER_FACT_KEY), SNAPSHOT_EVERY)
+        write_batch(batch.withColumn("_batch", F.lit(batch_id)), fact_root, batch_id)
+        maybe_snapshot(batch.sparkSession, fact_root, batch_id,
+                       lambda r: latest_version(r, ANSWER_FACT_KEY), SNAPSHOT_EVERY)
 
     return apply
 
