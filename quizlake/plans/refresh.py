@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from quizlake.plans import gold
 from quizlake.plans.warehouse import Warehouse
-from quizlake.session import shared_dir
-from quizlake.sources.sinks import publish_table
+from quizlake.schemas import STUDENTS, SUBMISSIONS, TEACHERS
+from quizlake.session import run_dir, shared_dir
+from quizlake.sources.sinks import publish_table, write_table
 
 GOLD_ORDER = ("dim_test", "dim_student", "dim_teacher", "dim_question", "dim_session_context",
               "dim_status", "dim_date", "fact_student_test_attempt", "fact_question_answer",
@@ -25,14 +26,18 @@ def gold_root(spark: SparkSession) -> str:
     return f"{shared_dir(spark)}/quizlake/gold"
 
 
-def gold_frames(w: Warehouse) -> dict[str, DataFrame]:
-    return {
-        "dim_test": w.dim_test, "dim_student": w.dim_student, "dim_teacher": w.dim_teacher,
-        "dim_question": w.dim_question, "dim_session_context": w.dim_session_context,
-        "dim_status": w.dim_status, "dim_date": w.dim_date,
-        "fact_student_test_attempt": w.fact_attempt, "fact_question_answer": w.fact_answer,
-        "fact_session": w.fact_session,
-    }
+_ACCESSOR = {
+    "dim_test": "dim_test", "dim_student": "dim_student", "dim_teacher": "dim_teacher",
+    "dim_question": "dim_question", "dim_session_context": "dim_session_context",
+    "dim_status": "dim_status", "dim_date": "dim_date",
+    "fact_student_test_attempt": "fact_attempt", "fact_question_answer": "fact_answer",
+    "fact_session": "fact_session",
+}
+
+
+def gold_frame(w: Warehouse, name: str) -> DataFrame:
+    """The plan of one gold table (only that one is built)."""
+    return getattr(w, _ACCESSOR[name])
 
 
 def publish(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
@@ -44,11 +49,17 @@ def publish(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
 
 def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all gold tables, dimensions first, and report their row counts
-    (read from the written files' metadata)."""
-    frames = gold_frames(Warehouse(spark, data_dir))
+    (read from the written files' metadata).
+
+    The three current-state tables are written once to this run's folder and
+    every gold table is built from those copies, so each change log is parsed
+    once per refresh however many gold tables read it.
+    """
+    w = Warehouse(spark, data_dir)
+    w.use_silver(materialize_silver(spark, w, run_dir(spark, "gold_refresh")))
     counts = []
     for name in GOLD_ORDER:
-        written = publish(spark, name, frames[name])
+        written = publish(spark, name, gold_frame(w, name))
         counts.append(written.agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit(name).alias("table_name"), "row_count"))
     out = counts[0]
@@ -57,9 +68,19 @@ def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def materialize_silver(spark: SparkSession, w: Warehouse, root: str) -> dict[str, DataFrame]:
+    """Write the current-state tables below ``root`` and return them read back."""
+    out = {}
+    for spec in (SUBMISSIONS, STUDENTS, TEACHERS):
+        path = f"{root}/silver/{spec.name}"
+        write_table(w.state(spec), path)
+        out[spec.name] = spark.read.parquet(path)
+    return out
+
+
 def _publisher(name: str):
     def run(spark: SparkSession, data_dir: str) -> DataFrame:
-        return publish(spark, name, gold_frames(Warehouse(spark, data_dir))[name])
+        return publish(spark, name, gold_frame(Warehouse(spark, data_dir), name))
     run.__name__ = f"run_{name}"
     run.__doc__ = f"Rebuild gold table {name} by full overwrite and return it as written."
     return run

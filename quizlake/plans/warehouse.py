@@ -53,17 +53,26 @@ class Warehouse:
     def state(self, spec: TableSpec, soft_delete: bool = False, with_extra: bool = False) -> DataFrame:
         return cdc.state_view(self.latest(spec, with_extra), spec, self.now, soft_delete, with_extra)
 
+    def use_silver(self, states: dict[str, DataFrame]) -> None:
+        """Read current state from already written tables (keyed by table spec
+        name) instead of deriving it from the change logs."""
+        self._silver = dict(states)
+
+    def _current(self, spec: TableSpec) -> DataFrame:
+        stored = getattr(self, "_silver", {}).get(spec.name)
+        return stored if stored is not None else self.state(spec)
+
     @cached_property
     def submission_state(self) -> DataFrame:
-        return self.state(SUBMISSIONS)
+        return self._current(SUBMISSIONS)
 
     @cached_property
     def student_state(self) -> DataFrame:
-        return self.state(STUDENTS)
+        return self._current(STUDENTS)
 
     @cached_property
     def teacher_state(self) -> DataFrame:
-        return self.state(TEACHERS)
+        return self._current(TEACHERS)
 
     # ---- gold
     @cached_property

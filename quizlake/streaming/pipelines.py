@@ -177,13 +177,20 @@ def attempt_fact(spark: SparkSession, fact_root: str) -> DataFrame:
 
 def live_activity_batch_function(spark: SparkSession, sessions_root: str, panel_root: str):
     """Keep the latest row per session and rebuild the small live panel from
-    them with exact distinct counts."""
+    them with exact distinct counts.
+
+    Snapshots keep only sessions whose latest row is active: an inactive
+    session can only come back through a newer row, which a later batch folder
+    then holds. Each batch therefore reads the active sessions and the folders
+    written since the last snapshot, not every session ever seen.
+    """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.dropDuplicates(["id"]).withColumn("_batch", F.lit(batch_id)), sessions_root, batch_id)
         current = latest_version(read_batches(spark, sessions_root, upto=batch_id), ["id"])
         write_batch(live_panel(current), panel_root, batch_id)
-        maybe_snapshot(spark, sessions_root, batch_id, lambda r: latest_version(r, ["id"]), SNAPSHOT_EVERY)
+        maybe_snapshot(spark, sessions_root, batch_id,
+                       lambda r: latest_version(r, ["id"]).where(F.col("is_active")), SNAPSHOT_EVERY)
 
     return apply
 

@@ -4,7 +4,7 @@ import pytest
 
 from quizlake.plans import silver
 from quizlake.plans.warehouse import Warehouse
-from quizlake.sources.tables import read_messages, read_table
+from quizlake.sources.tables import list_dirs, read_messages, read_table
 from quizlake.streaming import jobs
 from tests.helpers import spark_rows
 
@@ -82,3 +82,31 @@ def test_live_activity(spark, data_dir, tmp_path):
         want[r.test_id] = (s, n + 1)
     assert sorted(tuple(r) for r in got.collect()) == sorted(
         (k, len({x for x in v[0] if x is not None}), v[1]) for k, v in want.items())
+
+
+def test_snapshots_give_the_same_results(spark, data_dir, tmp_path, monkeypatch):
+    """With a snapshot every two batches, readers start from snapshots."""
+    monkeypatch.setattr(jobs.p, "SNAPSHOT_EVERY", 2)
+    msgs = read_messages(spark, data_dir, "submission_messages")
+    src = land(msgs.orderBy("timestamp"), str(tmp_path / "landing"), 6)
+    q = jobs.state_stream(spark, src, jobs.SUBMISSIONS, str(tmp_path / "root"), max_files_per_trigger=1)
+    q.awaitTermination()
+    state_root = str(tmp_path / "root/state/student_test_submission")
+    assert any(n.startswith("snapshot=") for n in list_dirs(spark, state_root))
+    got = jobs.p.current_state(spark, state_root, jobs.SUBMISSIONS)
+    want = silver.run_silver_submission_state(spark, data_dir)
+    assert spark_rows(got, ["silver_processed_at"]) == spark_rows(want, ["silver_processed_at"])
+
+    sess = read_table(spark, data_dir, "test_sessions")
+    live = jobs.live_activity(spark, land(sess, str(tmp_path / "sess"), 5), str(tmp_path / "live"),
+                              max_files_per_trigger=1)
+    one = jobs.live_activity(spark, land(sess, str(tmp_path / "sess1"), 1), str(tmp_path / "live1"))
+    assert spark_rows(live) == spark_rows(one)
+
+    w = Warehouse(spark, data_dir)
+    ans = read_table(spark, data_dir, "answer_details")
+    got = jobs.incremental_answers(spark, land(ans.orderBy(ans.submitted_at.desc()), str(tmp_path / "ans"), 5),
+                                   w.table("questions", ["id", "correct_answer"]),
+                                   w.submission_state.select("id", "student_id"), str(tmp_path / "ansroot"),
+                                   max_files_per_trigger=1)
+    assert spark_rows(got) == spark_rows(w.fact_answer)
