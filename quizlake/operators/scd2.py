@@ -4,8 +4,8 @@ Per key, changes are walked in ``(ts_ms, offset)`` order; among changes with the
 same ``ts_ms`` only the greatest offset counts. A create, read or update opens a
 version when nothing is open or a tracked column differs (exactly, null equal
 only to null) from the open version; a delete closes the open version. The walk
-is expressed with ``lag``/``lead`` windows over one key partitioning, so the
-whole history is a single shuffle by key and no Python runs per row.
+itself is :func:`quizlake.operators.ordered_walk.walk`, an ordered scan over
+range partitions that splits a key with very many changes across tasks.
 
 Because the open version's tracked values always equal those of the key's last
 applied change, a run can continue a key's walk from that one stored change;
@@ -15,47 +15,18 @@ their log re-walked.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quizlake.functions import surrogate_key
-from quizlake.schemas import DELETE_OP, UPSERT_OPS, TableSpec
-
-
-
-def _by_key():
-    return Window.partitionBy("id").orderBy("ts_ms", "offset")
+from quizlake.operators.ordered_walk import walk
+from quizlake.schemas import DELETE_OP, TableSpec
 
 
 def _walk_columns(spec: TableSpec) -> list[str]:
     return ["id", "op", "ts_ms", "offset", "change_ts", *spec.tracked, "created_at", "updated_at"]
 
 
-def effective_changes(changes: DataFrame, spec: TableSpec, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Drop changes followed by another with the same ``ts_ms`` (and exact repeats)."""
-    c = changes.select(*_walk_columns(spec), *keep)
-    nxt = F.lead("ts_ms").over(_by_key())
-    return c.withColumn("_next_ts", nxt).where(F.col("_next_ts").isNull()
-                                               | (F.col("_next_ts") != F.col("ts_ms"))).drop("_next_ts")
-
-
-def _same_tracked(spec: TableSpec) -> Column:
-    return reduce(lambda a, b: a & b,
-                  [F.lag(t).over(_by_key()).eqNullSafe(F.col(t)) for t in spec.tracked])
-
-
-def _events(c: DataFrame, spec: TableSpec) -> DataFrame:
-    """Mark opening and closing changes; keep only those (no-ops drop out)."""
-    prev_op = F.lag("op").over(_by_key())
-    upsert = F.col("op").isin(*UPSERT_OPS)
-    opens = upsert & (prev_op.isNull() | (prev_op == DELETE_OP) | ~_same_tracked(spec))
-    closes = (F.col("op") == DELETE_OP) & prev_op.isNotNull() & (prev_op != DELETE_OP)
-    return c.withColumn("_opens", opens).withColumn("_closes", closes) \
-            .where(F.col("_opens") | F.col("_closes"))
-
-
 def version_rows(opening: DataFrame, spec: TableSpec, processed_at: Column | None) -> DataFrame:
     """History columns from opening changes that carry ``end_date``."""
     stamp = (processed_at if processed_at is not None else F.current_timestamp()).cast("timestamp")
@@ -69,10 +40,9 @@ def version_rows(opening: DataFrame, spec: TableSpec, processed_at: Column | Non
 
 
 def history(changes: DataFrame, spec: TableSpec, processed_at: Column | None = None) -> DataFrame:
-    """Full type 2 history from a key's whole change log."""
-    ev = _events(effective_changes(changes, spec), spec)
-    ev = ev.withColumn("end_date", F.lead("change_ts").over(_by_key())).where("_opens")
-    return version_rows(ev, spec, processed_at)
+    """Full type 2 history from a key's whole change log (see
+    :mod:`quizlake.operators.ordered_walk` for how hot keys are split)."""
+    return version_rows(walk(changes, spec).where("_opens"), spec, processed_at)
 
 
 def initial_load(latest: DataFrame, spec: TableSpec, processed_at: Column | None = None) -> DataFrame:
@@ -112,9 +82,8 @@ def merge(history_rows: DataFrame, last_applied: DataFrame, new_changes: DataFra
                            .join(prev, "id", "left")
                            .where(F.col("_lts").isNull() | (F.col("ts_ms") > F.col("_lts")))
                            .drop("_lts", "_loff").withColumn("_seed", F.lit(False))))
-    ev = _events(effective_changes(seeded, spec, keep=("_seed",)), spec).where(~F.col("_seed"))
-    cont = version_rows(ev.withColumn("end_date", F.lead("change_ts").over(_by_key())).where("_opens"),
-                        spec, processed_at)
+    ev = walk(seeded, spec, keep=("_seed",)).where(~F.col("_seed"))
+    cont = version_rows(ev.where("_opens"), spec, processed_at)
     first_event = ev.groupBy(F.col("id").alias(hk)).agg(F.min("change_ts").alias("_close"))
 
     # Stored rows: drop re-walked keys, close the open version of continued keys.

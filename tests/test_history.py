@@ -109,3 +109,39 @@ def test_initial_load_agrees_with_current_state(spark, sf001):
     a = sorted((r.student_id, r.student_name, r.email) for r in init.collect())
     b = sorted((r.id, r.student_name, r.email) for r in state.collect())
     assert a == b
+
+
+def test_hot_key_split_across_partitions_and_batches(spark):
+    """One key holds most of the log; small Arrow batches and eight range
+    partitions make its walk cross batch and partition borders."""
+    import random
+
+    rnd = random.Random(7)
+    rows, off = [], 0
+    names = ["a", "b", "c"]
+    for key, count in ((1, 1500), (2, 40), (3, 25)):
+        ts = 1000
+        alive = False
+        for _ in range(count):
+            off += 1
+            ts += rnd.choice([0, 1, 5])  # some changes share a change time
+            r = rnd.random()
+            name = rnd.choice(names)
+            if alive and r < 0.08:
+                rows.append((off, d(key, name, ts)))
+                alive = False
+            elif r < 0.12:
+                rows.append((off, d(key, name, ts)))  # delete with nothing open
+            else:
+                rows.append((off, (c if not alive else lambda i, n, t: u(i, n, n, t))(key, name, ts)))
+                alive = True
+    rows += rows[:30]  # exact repeats
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "64")
+    try:
+        ch = cdc.valid_changes(cdc.decode(cdc.bronze_ingest(messages(spark, rows)), STUDENTS))
+        got = scd2.history(ch, STUDENTS)
+        want = brute_force([r.asDict() for r in ch.collect()], STUDENTS)
+        have = sorted(tuple(r) for r in got.select("student_id", *STUDENTS.tracked, "start_date", "end_date").collect())
+        assert have == want
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
