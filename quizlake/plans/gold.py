@@ -8,7 +8,7 @@ joins stay shuffled sort-merge joins.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quizlake.functions import epoch_diff
@@ -147,14 +147,19 @@ def fact_question_answer(answers: DataFrame, questions: DataFrame,
 
     ``is_revisited``: an earlier row, by ``(submitted_at, id)``, exists for the
     same attempt and question (a retried store call counts). ``is_correct`` is
-    null when the option, the question or its key is missing. The window is
-    partitioned by attempt and question; the attempt join before it already
-    hash-partitions the rows by attempt, which satisfies the window, so the
-    answers are shuffled once.
+    null when the option, the question or its key is missing.
+
+    The earliest row of each (attempt, question) pair comes from an aggregate,
+    which map tasks pre-reduce, and is joined back on the pair; a pair holding a
+    huge group of retried copies then becomes a skewed join partition that
+    adaptive execution splits, instead of one window group in one task.
     """
+    first = (answers.groupBy("submission_id", "question_id")
+             .agg(F.min(F.struct("submitted_at", "id")).alias("_first")))
     base = answer_facts_unflagged(answers, questions, submission_state)
-    w = Window.partitionBy("submission_id", "question_id").orderBy("question_submission_timestamp", "answer_id")
-    return base.withColumn("is_revisited", F.row_number().over(w) > 1).select(*ANSWER_FACT_COLUMNS)
+    j = base.join(first, ["submission_id", "question_id"])
+    revisited = (F.col("_first.id") != F.col("answer_id"))
+    return j.withColumn("is_revisited", revisited).select(*ANSWER_FACT_COLUMNS)
 
 
 def fact_session(sessions: DataFrame) -> DataFrame:

@@ -1,6 +1,5 @@
 """Layout round trips, quality reports and plan properties."""
 
-import glob
 
 from pyspark.sql import functions as F
 
