@@ -53,12 +53,14 @@ def initial_load(latest: DataFrame, spec: TableSpec, processed_at: Column | None
 
 
 def merge(history_rows: DataFrame, last_applied: DataFrame, new_changes: DataFrame,
-          key_log: DataFrame, spec: TableSpec, processed_at: Column | None = None) -> DataFrame:
+          key_log: DataFrame, spec: TableSpec, processed_at: Column | None = None,
+          bucket_of=None) -> DataFrame:
     """Merge one run's new changes into a stored history.
 
     ``last_applied`` holds each key's last applied change (``reduce_latest``
-    output); ``key_log`` is the whole landed change log, read only for keys that
-    must be rebuilt. Keys whose new changes all come after their last applied
+    output); ``key_log`` is the whole typed change log, read only for keys that
+    must be rebuilt (and only their buckets, given ``bucket_of``, when it is
+    partitioned by ``_bucket``). Keys whose new changes all come after their last applied
     change continue their walk from it; the others are re-walked from the log.
     Returns the complete new history.
     """
@@ -73,8 +75,14 @@ def merge(history_rows: DataFrame, last_applied: DataFrame, new_changes: DataFra
     late = touched.where("_late").select("id")
     in_order = touched.where(~F.col("_late")).select("id")
 
-    # Keys re-walked from the log.
-    rebuilt = history(key_log.join(late, "id", "left_semi"), spec, processed_at)
+    # Keys re-walked from the log. When the log is partitioned by a key bucket,
+    # only the buckets of late keys are read (at most the number of buckets
+    # comes back to the driver).
+    log = key_log
+    if bucket_of is not None:
+        buckets = [r[0] for r in late.select(bucket_of(F.col("id")).alias("b")).distinct().collect()]
+        log = key_log.where(F.col("_bucket").isin(buckets))
+    rebuilt = history(log.join(late, "id", "left_semi"), spec, processed_at)
 
     # Keys continued from their last applied change (a seed row that emits nothing).
     seeded = (last.join(in_order, "id", "left_semi").withColumn("_seed", F.lit(True))

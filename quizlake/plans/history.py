@@ -58,21 +58,27 @@ def incremental_history(spark: SparkSession, data_dir: str, spec: TableSpec, cut
     w = Warehouse(spark, data_dir)
     msgs = read_messages(spark, data_dir, spec.source_table)
     bounds = [None, *cuts, None]
-    bronze_path = f"{root}/bronze"
+    bronze_path, changes_path = f"{root}/bronze", f"{root}/changes"
     hist = last = None
     for k in range(len(bounds) - 1):
         lo, hi = bounds[k], bounds[k + 1]
         append_table(cdc.bronze_ingest(msgs.where(_in_slice(F.col("timestamp"), lo, hi)), w.now),
                      bronze_path)
-        bronze = spark.read.parquet(bronze_path)
-        landed = bronze.where(_in_slice(F.col("kafka_timestamp"), lo, hi))
-        new = cdc.valid_changes(cdc.decode(landed, spec)).dropDuplicates(cdc.POSITION)
+        landed = spark.read.parquet(bronze_path).where(_in_slice(F.col("kafka_timestamp"), lo, hi))
+        decoded = cdc.decode(landed, spec).dropDuplicates(cdc.POSITION)
+        # Typed changes of this run, bucketed by key: a later rebuild of a few
+        # keys reads only their buckets and parses no JSON again.
+        (decoded.where("is_change").drop("reason", "is_change", "value")
+         .withColumn("_bucket", key_bucket(F.col("id")))
+         .write.mode("append").partitionBy("_bucket").parquet(changes_path))
+        new = spark.read.parquet(changes_path).where(F.col("kafka_timestamp") > F.lit(lo).cast("timestamp")) \
+            if lo is not None else spark.read.parquet(changes_path)
         if hist is None:
             h = scd2.history(new, spec, w.now)
             l_ = cdc.reduce_latest(new, spec)
         else:
-            log = cdc.valid_changes(cdc.decode(bronze, spec)).dropDuplicates(cdc.POSITION)
-            h = scd2.merge(hist, last, new, log, spec, w.now)
+            h = scd2.merge(hist, last, new, spark.read.parquet(changes_path), spec, w.now,
+                           bucket_of=key_bucket)
             l_ = _merge_latest(last, new, spec)
         hp, lp = f"{root}/run-{k}/history", f"{root}/run-{k}/last_applied"
         write_table(h, hp)
@@ -81,6 +87,14 @@ def incremental_history(spark: SparkSession, data_dir: str, spec: TableSpec, cut
     return hist
 
 
+KEY_BUCKETS = 64
+
+
+def key_bucket(key):
+    """Stable bucket of a key for the bucketed change table."""
+    return F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS)).cast("int")
+
+
 def _in_slice(c, lo, hi):
     cond = F.lit(True)
     if lo is not None:
