@@ -448,3 +448,27 @@ def run_approx_daily_active_students(spark: SparkSession, data_dir: str) -> Data
     w = Warehouse(spark, data_dir)
     return approx_daily_active_students(w.table("answer_details", ["submission_id", "submitted_at"]),
                                         w.submission_state)
+
+
+def question_option_distribution(answers: DataFrame, questions: DataFrame) -> DataFrame:
+    """How often each option letter was chosen per question (distractor
+    analysis). The letter is normalised as for correctness; a failed store call
+    (no option) is its own row with a null option. Counts are aggregated per
+    (question, option) before the question text and key are attached."""
+    from quizlake.plans.gold import normalized_option
+
+    opt = F.when(F.col("selected_option").isNotNull(), normalized_option(F.col("selected_option")))
+    per = answers.groupBy("question_id", opt.alias("option")).agg(F.count(F.lit(1)).alias("answers"))
+    totals = per.groupBy("question_id").agg(F.sum("answers").alias("_total"))
+    q = questions.select(F.col("id").alias("question_id"), "correct_answer")
+    j = per.join(q, "question_id").join(totals, "question_id")
+    return j.select("question_id", "option", "answers",
+                    pct("answers", "_total").alias("share_of_question_answers"),
+                    F.when(F.col("option").isNotNull() & F.col("correct_answer").isNotNull(),
+                           F.col("option") == F.col("correct_answer")).alias("is_correct_option"))
+
+
+def run_question_option_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = Warehouse(spark, data_dir)
+    return question_option_distribution(w.table("answer_details", ["question_id", "selected_option"]),
+                                        w.table("questions", ["id", "correct_answer"]))

@@ -141,6 +141,7 @@ _QUERIES: dict[str, tuple[str, ...]] = {
     "dim_date": ("answers_utc", "sessions_utc", "tests_utc"),
     "fact_session": ("sessions_utc",),
     "store_retry_duplicates": ("answers_utc",),
+    "question_option_distribution": (),
 }
 
 # Statements written here rather than in a file: thin selections over a layer.

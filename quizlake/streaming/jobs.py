@@ -126,8 +126,8 @@ def incremental_gold(spark: SparkSession, source: str, sessions: DataFrame, root
                      max_files_per_trigger: int | None = None, trigger: str | None = None) -> DataFrame | None:
     spec = SUBMISSIONS
     bronze = cdc.bronze_ingest(message_stream(spark, source, max_files_per_trigger))
-    accepted = p.newer_changes(cdc.valid_changes(cdc.decode(bronze, spec)), spec)
-    w = (accepted.writeStream.option("checkpointLocation", f"{root}/checkpoints/gold")
+    latest = p.latest_changes_stream(cdc.decode(bronze, spec), spec)
+    w = (latest.writeStream.outputMode("update").option("checkpointLocation", f"{root}/checkpoints/gold")
          .foreachBatch(p.attempt_fact_batch_function(f"{root}/fact", spec, sessions)))
     q = (w.trigger(availableNow=True) if trigger is None else w.trigger(processingTime=trigger)).start()
     if trigger is not None:
@@ -165,19 +165,29 @@ def run_stream_live_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_answers(spark: SparkSession, source: str, questions: DataFrame, attempts: DataFrame,
                         root: str, max_files_per_trigger: int | None = None,
                         trigger: str | None = None) -> DataFrame | None:
-    """Answer fact kept current as answers arrive: each new answer is looked up
-    against the static question and attempt tables, then flagged per pair."""
+    """Answer fact kept current as answers arrive. One stream appends each new
+    answer's fact row (looked up against the static question and attempt
+    tables) through the exactly-once file sink; a second keeps each pair's
+    earliest answer in the state store. The fact is their join, so a late
+    answer that becomes its pair's earliest re-flags the pair's rows."""
     from quizlake.plans import gold
 
     facts = gold.answer_facts_unflagged(p.answers_stream(spark, source, max_files_per_trigger),
                                         questions, attempts)
-    w = (p.flag_revisits(facts).writeStream.option("checkpointLocation", f"{root}/checkpoints/answers")
-         .foreachBatch(p.answer_fact_batch_function(f"{root}/fact")))
-    q = (w.trigger(availableNow=True) if trigger is None else w.trigger(processingTime=trigger)).start()
+    rows_path, first_root = f"{root}/rows", f"{root}/first"
+    w1 = (facts.writeStream.format("parquet").outputMode("append").option("path", rows_path)
+          .option("checkpointLocation", f"{root}/checkpoints/rows"))
+    w2 = (p.first_answers_stream(facts).writeStream.outputMode("update")
+          .option("checkpointLocation", f"{root}/checkpoints/first")
+          .foreachBatch(p.first_answers_batch_function(first_root)))
     if trigger is not None:
+        w1.trigger(processingTime=trigger).start()
+        w2.trigger(processingTime=trigger).start()
         return None
-    _finish(q)
-    return p.answer_fact(spark, f"{root}/fact")
+    q1, q2 = w1.trigger(availableNow=True).start(), w2.trigger(availableNow=True).start()
+    _finish(q1)
+    _finish(q2)
+    return p.answer_fact(spark, rows_path, first_root)
 
 
 def run_stream_incremental_answers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from quizlake.operators import cdc
 from quizlake.plans import gold
@@ -118,40 +117,27 @@ def latest_version(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 # ------------------------------------------------------------------ incremental gold
 
-def newer_changes(changes: DataFrame, spec: TableSpec) -> DataFrame:
-    """Per key and micro-batch, the batch's latest change, passed on only if it
-    is newer by ``(ts_ms, offset)`` than every change applied before.
-
-    The last applied order per key lives in Spark's streaming state store
-    (checkpointed with the query), so a micro-batch touches only its own keys
-    and never scans stored output; a replayed batch restarts from the state of
-    the previous batch and emits the same rows.
-    """
-    cols = ["op", "ts_ms", "offset", "change_ts", *[c for c in spec.columns]]
-    narrowed = changes.select(*cols)
-    out_schema = narrowed.schema
-
-    def accept(key, batches, state):
-        import pandas as pd
-
-        pdf = pd.concat(list(batches), ignore_index=True)
-        if pdf.empty:
-            return
-        best = pdf.sort_values(["ts_ms", "offset"], kind="stable").iloc[[-1]]
-        order = (int(best["ts_ms"].iloc[0]), int(best["offset"].iloc[0]))
-        if state.exists and tuple(state.get) >= order:
-            return
-        state.update(order)
-        yield best
-
-    return narrowed.groupBy(spec.key).applyInPandasWithState(
-        accept, out_schema, "ts_ms long, offset long", "append", GroupStateTimeout.NoTimeout)
+def latest_changes_stream(changes: DataFrame, spec: TableSpec) -> DataFrame:
+    """Per key, the latest change by ``(ts_ms, offset)`` over everything seen so
+    far, as a streaming aggregation in update mode: each micro-batch emits only
+    the keys it touched, and the per-key maximum lives in the streaming state
+    store (checkpointed with the query). No stored output is scanned and no
+    Python runs per key. ``changes`` may still hold invalid rows (``is_change``
+    false); they carry no order and never win."""
+    cols = ["op", "ts_ms", "offset", "change_ts", *[c for c in spec.columns if c != spec.key]]
+    order = F.struct("ts_ms", "offset")
+    if "is_change" in changes.columns:
+        order = F.when(F.col("is_change"), order)
+    return (changes.groupBy(spec.key)
+            .agg(F.max_by(F.struct(*cols), order).alias("_r"))
+            .where(F.col("_r").isNotNull())
+            .select(spec.key, "_r.*"))
 
 
 def attempt_fact_batch_function(fact_root: str, spec: TableSpec, sessions: DataFrame):
-    """``foreachBatch`` body over :func:`newer_changes`: fact rows for the
-    attempts whose state moved forward in this batch (replaced rows, or removal
-    markers for deletes). Other attempts' rows are not written."""
+    """``foreachBatch`` body over :func:`latest_changes_stream`: fact rows for
+    the attempts touched in this batch (replaced rows, or removal markers for
+    deletes). Other attempts' rows are not written."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         live = cdc.state_view(batch, spec)
@@ -210,51 +196,22 @@ def sessions_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
 ANSWER_FACT_KEY = ["answer_id"]
 
 
-def flag_revisits(facts: DataFrame) -> DataFrame:
-    """Revisit flags kept current per (attempt, question) in the state store.
+def first_answers_stream(facts: DataFrame) -> DataFrame:
+    """Earliest answer per (attempt, question) so far, by ``(submitted_at, id)``:
+    a streaming aggregation in update mode, so a micro-batch emits only the
+    pairs it touched and the state store keeps one small row per pair. A row is
+    revisited exactly when it is not its pair's earliest answer, so updating
+    the pair's earliest answer re-flags all rows of the pair."""
+    return (facts.groupBy("submission_id", "question_id")
+            .agg(F.min(F.struct("question_submission_timestamp", "answer_id")).alias("_first"))
+            .select("submission_id", "question_id", F.col("_first.answer_id").alias("first_answer_id")))
 
-    The state of a pair is its earliest answer so far (the only one not
-    revisited). New answers of a pair are flagged against it; when a late-synced
-    answer comes earlier, the stored earliest answer is emitted again with
-    ``is_revisited`` true. Only pairs present in the micro-batch are touched.
-    """
-    cols = gold.ANSWER_FACT_COLUMNS
-    unflagged = facts.withColumn("is_revisited", F.lit(False)).select(*cols)
-    schema = unflagged.schema
-
-    def flag(key, batches, state):
-        import pandas as pd
-
-        pdf = pd.concat(list(batches), ignore_index=True)
-        if pdf.empty:
-            return
-        pdf = pdf.sort_values(["question_submission_timestamp", "answer_id"], kind="stable")
-        pdf["is_revisited"] = True
-        head = pdf.iloc[0]
-        first = (head["question_submission_timestamp"], int(head["answer_id"]))
-        out = [pdf]
-        if state.exists:
-            old = pd.DataFrame([state.get], columns=cols)
-            old_first = (pd.Timestamp(old["question_submission_timestamp"].iloc[0]), int(old["answer_id"].iloc[0]))
-            if (pd.Timestamp(first[0]), first[1]) < old_first:
-                old["is_revisited"] = True
-                out.append(old)
-                pdf.iloc[0, pdf.columns.get_loc("is_revisited")] = False
-                state.update(tuple(pdf.iloc[0][c] for c in cols))
-        else:
-            pdf.iloc[0, pdf.columns.get_loc("is_revisited")] = False
-            state.update(tuple(pdf.iloc[0][c] for c in cols))
-        yield pd.concat(out, ignore_index=True)[cols]
-
-    return unflagged.groupBy("submission_id", "question_id").applyInPandasWithState(
-        flag, schema, schema, "append", GroupStateTimeout.NoTimeout)
-
-
-def answer_fact_batch_function(fact_root: str):
+
+def first_answers_batch_function(first_root: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.withColumn("_batch", F.lit(batch_id)), fact_root, batch_id)
-        maybe_snapshot(batch.sparkSession, fact_root, batch_id,
-                       lambda r: latest_version(r, ANSWER_FACT_KEY), SNAPSHOT_EVERY)
+        write_batch(batch.withColumn("_batch", F.lit(batch_id)), first_root, batch_id)
+        maybe_snapshot(batch.sparkSession, first_root, batch_id,
+                       lambda r: latest_version(r, ["submission_id", "question_id"]), SNAPSHOT_EVERY)
 
     return apply
 
@@ -263,5 +220,12 @@ def answers_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return file_stream(spark, path, ANSWER_DETAILS_SCHEMA, max_files_per_trigger)
 
 
-def answer_fact(spark: SparkSession, fact_root: str) -> DataFrame:
-    return latest_version(read_batches(spark, fact_root), ANSWER_FACT_KEY).drop("_batch")
+def answer_fact(spark: SparkSession, rows_path: str, first_root: str) -> DataFrame:
+    """The answer fact: appended rows, flagged against their pair's latest
+    earliest answer."""
+    rows = spark.read.parquet(rows_path)
+    first = latest_version(read_batches(spark, first_root), ["submission_id", "question_id"]).drop("_batch")
+    j = rows.join(first, ["submission_id", "question_id"], "left")
+    flagged = j.withColumn("is_revisited", F.coalesce(F.col("first_answer_id") != F.col("answer_id"),
+                                                      F.lit(False)))
+    return flagged.select(*gold.ANSWER_FACT_COLUMNS)

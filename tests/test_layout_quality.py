@@ -72,3 +72,13 @@ def test_one_attempt_filter_reaches_the_answer_scan(spark, sf001):
 def test_store_retry_duplicates_point_at_first_copy(spark, sf001):
     got = quality.run_store_retry_duplicates(spark, sf001).collect()
     assert all(r.duplicate_of < r.answer_id for r in got)
+
+
+def test_one_test_filter_reaches_answer_and_question_scans(spark, sf001):
+    df = dashboard.run_question_funnel_one_test(spark, sf001)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    ans = [s for s in scans if "answer_details" in s]
+    qs = [s for s in scans if "questions" in s]
+    assert ans and all("EqualTo(test_id" in s for s in ans)
+    assert qs and all("EqualTo(test_id" in s for s in qs)
