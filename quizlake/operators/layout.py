@@ -20,31 +20,40 @@ def write_partitioned(df: DataFrame, path: str, date_col: str, order_col: str,
        .write.mode("overwrite").partitionBy(date_col).parquet(path))
 
 
-def z_order_key(df: DataFrame, a: str, b: str, bits: int = 10, rel_err: float = 0.001) -> DataFrame:
+def z_order_key(df: DataFrame, a: str, b: str, bits: int = 10, rel_err: float = 0.001,
+                stats: DataFrame | None = None) -> DataFrame:
     """Adds ``_z``: Morton order of the quantile ranks of ``a`` and ``b``.
 
+    ``stats`` (default ``df``) is where the quantiles are measured; pass a cheap
+    scan holding the same two columns to avoid computing ``df`` twice.
+
     Raw ids are sparse, so each column is first mapped to one of ``2**bits``
     buckets by its approximate quantiles (a bounded list of ``2**bits - 1``
-    boundaries comes back to the driver), then the two bucket numbers are
-    bit-interleaved with built-in expressions.
+    boundaries comes back to the driver; the lookup is a binary search in the
+    JVM), then the two bucket numbers are bit-interleaved with built-in
+    expressions.
     """
+    from pyspark.ml.feature import Bucketizer
+
     k = 2 ** bits
     probs = [i / k for i in range(1, k)]
-    qa, qb = df.approxQuantile([a, b], probs, rel_err)
-
-    def bucket(c: str, bounds: list[float]):
-        arr = F.array(*[F.lit(float(x)) for x in sorted(set(bounds))])
-        return F.size(F.filter(arr, lambda x: x < F.col(c).cast("double")))
-
-    return df.withColumn("_z", z_interleave(bucket(a, qa), bucket(b, qb), bits))
+    qa, qb = (stats if stats is not None else df).approxQuantile([a, b], probs, rel_err)
+    out = df.withColumn("_za", F.col(a).cast("double")).withColumn("_zb", F.col(b).cast("double"))
+    for src, qs, dst in (("_za", qa, "_ba"), ("_zb", qb, "_bb")):
+        splits = [float("-inf"), *sorted(set(float(x) for x in qs)), float("inf")]
+        out = Bucketizer(splits=splits, inputCol=src, outputCol=dst, handleInvalid="keep").transform(out)
+    out = out.withColumn("_z", z_interleave(F.least(F.col("_ba"), F.lit(k - 1)),
+                                            F.least(F.col("_bb"), F.lit(k - 1)), bits))
+    return out.drop("_za", "_zb", "_ba", "_bb")
 
 
-def write_z_ordered(df: DataFrame, path: str, a: str, b: str, n_files: int | None = None) -> None:
+def write_z_ordered(df: DataFrame, path: str, a: str, b: str, n_files: int | None = None,
+                    stats: DataFrame | None = None) -> None:
     """Cluster rows on ``a`` and ``b`` together: range-partition on the Z value
     into files, sort each file by it. Parquet writes per-row-group min/max
     statistics, which a filter on either column then uses to skip files."""
     n = n_files or df.sparkSession.sparkContext.defaultParallelism
-    z = z_order_key(df, a, b)
+    z = z_order_key(df, a, b, stats=stats)
     (z.repartitionByRange(n, "_z").sortWithinPartitions("_z").drop("_z")
       .write.mode("overwrite").parquet(path))
 

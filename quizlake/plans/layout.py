@@ -19,9 +19,12 @@ def run_layout_partitioned_write(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def run_layout_zorder_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact = Warehouse(spark, data_dir).fact_answer
+    w = Warehouse(spark, data_dir)
     path = f"{run_dir(spark, 'layout_zorder')}/fact_question_answer"
-    layout.write_z_ordered(fact, path, "test_id", "question_id")
+    # The fact's test and question ids are the answer table's, so their
+    # quantiles come from a two-column scan of it.
+    layout.write_z_ordered(w.fact_answer, path, "test_id", "question_id",
+                           stats=w.table("answer_details", ["test_id", "question_id"]))
     return spark.read.parquet(path)
 
 

@@ -92,7 +92,7 @@ def restart_run(spark: SparkSession, landing: str, root: str, stop_after: int =
     spec = SUBMISSIONS
     bronze_path = f"{root}/bronze/{spec.name}"
     bck = f"{root}/checkpoints/bronze/{spec.name}"
-    q = p.start_bronze(spark, landing, bronze_path, bck, p.DEFAULT_TRIGGER, max_files_per_trigger=1)
+    q = p.start_bronze(spark, landing, bronze_path, bck, "1 second", max_files_per_trigger=1)
     deadline = time.time() + 300
     while len([x for x in q.recentProgress if x.get("numInputRows", 0) > 0]) < stop_after \
             and q.isActive and time.time() < deadline:
