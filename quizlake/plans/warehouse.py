@@ -22,6 +22,9 @@ TOPIC_TABLES = ("submission_messages", "student_messages", "teacher_messages")
 
 class Warehouse:
     def __init__(self, spark: SparkSession, data_dir: str, now: Column | None = None):
+        # Days, truncations and timestamp text are defined in UTC whatever
+        # session the job runs in.
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
         self.spark = spark
         self.data_dir = data_dir
         self.now = now if now is not None else F.current_timestamp()

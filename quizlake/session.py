@@ -9,14 +9,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC times, adaptive execution (runtime coalescing,
-# skew-join splitting and broadcast conversion by measured size) and Arrow.
+# skew-join splitting and broadcast conversion by measured size), Arrow, and the
+# RocksDB state store, which keeps per-key stream state (one row per attempt or
+# per attempt and question) off the JVM heap with incremental checkpoints.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
