@@ -11,7 +11,7 @@ from quizlake.plans.warehouse import Warehouse
 from quizlake.schemas import STUDENTS, TEACHERS, TableSpec
 from quizlake.session import run_dir
 from quizlake.sources.sinks import append_table, write_table
-from quizlake.sources.tables import read_messages
+from quizlake.sources.tables import list_dirs, path_exists, read_messages
 
 
 def dimension_history(w: Warehouse, spec: TableSpec) -> DataFrame:
@@ -45,54 +45,73 @@ def run_dim_student_history(spark: SparkSession, data_dir: str) -> DataFrame:
                    dim_student_history(run_scd2_dim_student(spark, data_dir)))
 
 
-def incremental_history(spark: SparkSession, data_dir: str, spec: TableSpec, cuts: list,
-                        root: str) -> DataFrame:
-    """Maintain ``spec``'s history run by run.
+def history_run(spark: SparkSession, data_dir: str, spec: TableSpec, root: str, upto=None) -> DataFrame:
+    """One scheduled run of ``spec``'s history below ``root``.
 
-    Run ``k`` reads only the messages whose broker timestamp lies in
-    ``(cuts[k-1], cuts[k]]`` (the first run everything up to ``cuts[0]``, the
-    last run everything after the final cut), appends them to bronze, merges
-    their changes into the history the previous run stored and stores the new
-    history and each key's last applied change in a folder of its own.
+    Reads only the messages whose broker timestamp is after the previous run's
+    cut and at most ``upto`` (everything available when ``upto`` is None),
+    appends them to bronze and to a typed change table bucketed by key, merges
+    their changes into the stored history and writes the new history, each
+    key's last applied change and the new cut to a folder of its own. A run
+    folder counts once its cut is written, so an interrupted run is redone.
     """
     w = Warehouse(spark, data_dir)
-    msgs = read_messages(spark, data_dir, spec.source_table)
-    bounds = [None, *cuts, None]
+    runs = [n for n in list_dirs(spark, root) if n.startswith("run-")
+            and path_exists(spark, f"{root}/{n}/cut/_SUCCESS")]
+    prev = runs[-1] if runs else None
+    lo = spark.read.parquet(f"{root}/{prev}/cut").first()["cut"] if prev else None
+    hi = upto
+    k = int(prev.split("-")[1]) + 1 if prev else 0
     bronze_path, changes_path = f"{root}/bronze", f"{root}/changes"
-    hist = last = None
-    for k in range(len(bounds) - 1):
-        lo, hi = bounds[k], bounds[k + 1]
-        append_table(cdc.bronze_ingest(msgs.where(_in_slice(F.col("timestamp"), lo, hi)), w.now),
-                     bronze_path)
-        landed = spark.read.parquet(bronze_path).where(_in_slice(F.col("kafka_timestamp"), lo, hi))
-        decoded = cdc.decode(landed, spec).dropDuplicates(cdc.POSITION)
-        # Typed changes of this run, bucketed by key: a later rebuild of a few
-        # keys reads only their buckets and parses no JSON again.
-        (decoded.where("is_change").drop("reason", "is_change", "value")
-         .withColumn("_bucket", key_bucket(F.col("id")))
-         .write.mode("append").partitionBy("_bucket").parquet(changes_path))
-        new = spark.read.parquet(changes_path).where(F.col("kafka_timestamp") > F.lit(lo).cast("timestamp")) \
-            if lo is not None else spark.read.parquet(changes_path)
-        if hist is None:
-            h = scd2.history(new, spec, w.now)
-            l_ = cdc.reduce_latest(new, spec)
-        else:
-            h = scd2.merge(hist, last, new, spark.read.parquet(changes_path), spec, w.now,
-                           bucket_of=key_bucket)
-            l_ = _merge_latest(last, new, spec)
-        hp, lp = f"{root}/run-{k}/history", f"{root}/run-{k}/last_applied"
-        write_table(h, hp)
-        write_table(l_, lp)
-        hist, last = spark.read.parquet(hp), spark.read.parquet(lp)
-    return hist
+    msgs = read_messages(spark, data_dir, spec.source_table).where(_in_slice(F.col("timestamp"), lo, hi))
+    append_table(cdc.bronze_ingest(msgs, w.now), bronze_path)
+    landed = spark.read.parquet(bronze_path).where(_in_slice(F.col("kafka_timestamp"), lo, hi))
+    decoded = cdc.decode(landed, spec).dropDuplicates(cdc.POSITION)
+    # Typed changes of this run, bucketed by key: a later rebuild of a few keys
+    # reads only their buckets and parses no JSON again.
+    (decoded.where("is_change").drop("reason", "is_change", "value")
+     .withColumn("_bucket", key_bucket(F.col("id")))
+     .write.mode("append").partitionBy("_bucket").parquet(changes_path))
+    new = spark.read.parquet(changes_path).where(_in_slice(F.col("kafka_timestamp"), lo, hi))
+    if prev is None:
+        h = scd2.history(new, spec, w.now)
+        l_ = cdc.reduce_latest(new, spec)
+    else:
+        hist = spark.read.parquet(f"{root}/{prev}/history")
+        last = spark.read.parquet(f"{root}/{prev}/last_applied")
+        h = scd2.merge(hist, last, new, spark.read.parquet(changes_path), spec, w.now, bucket_of=key_bucket)
+        l_ = _merge_latest(last, new, spec)
+    run = f"{root}/run-{k:06d}"
+    write_table(h, f"{run}/history")
+    write_table(l_, f"{run}/last_applied")
+    cut = F.lit(hi).cast("timestamp") if hi is not None else F.max("kafka_timestamp")
+    landed_all = spark.read.parquet(bronze_path)
+    landed_all.agg(F.coalesce(cut, F.lit(lo).cast("timestamp")).alias("cut")).write.mode("overwrite") \
+        .parquet(f"{run}/cut")
+    return spark.read.parquet(f"{run}/history")
 
 
-KEY_BUCKETS = 64
+def incremental_history(spark: SparkSession, data_dir: str, spec: TableSpec, cuts: list,
+                        root: str) -> DataFrame:
+    """Runs :func:`history_run` once per cut and once more for the rest."""
+    out = None
+    for upto in [*cuts, None]:
+        out = history_run(spark, data_dir, spec, root, upto)
+    return out
 
 
-def key_bucket(key):
-    """Stable bucket of a key for the bucketed change table."""
-    return F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS)).cast("int")
+def hourly_history_refresh(spark: SparkSession, data_dir: str, root: str, upto=None) -> DataFrame:
+    """The scheduled history job: teachers, then students, each merged from the
+    messages landed since its previous run. Returns each history's size."""
+    from quizlake.schemas import TEACHERS as T_SPEC
+
+    parts = []
+    for spec in (T_SPEC, STUDENTS):
+        h = history_run(spark, data_dir, spec, f"{root}/{spec.name}", upto)
+        parts.append(h.agg(F.count(F.lit(1)).alias("versions"),
+                           F.count_if("is_current").alias("current"))
+                     .select(F.lit(spec.name).alias("table_name"), "versions", "current"))
+    return parts[0].unionByName(parts[1])
 
 
 def _in_slice(c, lo, hi):
@@ -104,6 +123,14 @@ def _in_slice(c, lo, hi):
     return cond
 
 
+KEY_BUCKETS = 64
+
+
+def key_bucket(key):
+    """Stable bucket of a key for the bucketed change table."""
+    return F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS)).cast("int")
+
+
 def _merge_latest(last: DataFrame, new: DataFrame, spec: TableSpec) -> DataFrame:
     """Last applied change per key after adding ``new`` (both reduced by max_by)."""
     return cdc.reduce_latest(last.unionByName(cdc.reduce_latest(new, spec)), spec)

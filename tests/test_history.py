@@ -145,3 +145,19 @@ def test_hot_key_split_across_partitions_and_batches(spark):
         assert have == want
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_scheduled_runs_resume_from_the_stored_cut(spark, sf001, tmp_path):
+    data_dir = sf001.rsplit("/", 1)[0] + "/odd"
+    full = history.run_scd2_dim_student(spark, data_dir)
+    cuts = history.default_cuts(spark, data_dir, STUDENTS, 3)
+    root = str(tmp_path / "hist")
+    history.history_run(spark, data_dir, STUDENTS, root, cuts[0])
+    history.history_run(spark, data_dir, STUDENTS, root, cuts[1])
+    last = history.history_run(spark, data_dir, STUDENTS, root)
+    assert spark_rows(last, ["silver_processed_at"]) == spark_rows(full, ["silver_processed_at"])
+    # A further run with nothing new changes nothing.
+    again = history.history_run(spark, data_dir, STUDENTS, root)
+    assert spark_rows(again, ["silver_processed_at"]) == spark_rows(full, ["silver_processed_at"])
+    report = {r.table_name: r for r in history.hourly_history_refresh(spark, data_dir, str(tmp_path / "h2")).collect()}
+    assert set(report) == {"teachers", "students"}
