@@ -150,3 +150,8 @@ def run_scd2_incremental_students(spark: SparkSession, data_dir: str, cuts: list
     if cuts is None:
         cuts = default_cuts(spark, data_dir, STUDENTS)
     return incremental_history(spark, data_dir, STUDENTS, cuts, run_dir(spark, "scd2_incremental"))
+
+
+def run_history_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One hourly history run for teachers and students into a fresh folder."""
+    return hourly_history_refresh(spark, data_dir, run_dir(spark, "history_refresh"))
