@@ -85,6 +85,8 @@ def decode(bronze: DataFrame, spec: TableSpec, with_extra: bool = False) -> Data
 
 
 def valid_changes(decoded: DataFrame) -> DataFrame:
+    """The valid changes of :func:`decode` output (tombstones and rejected
+    messages dropped)."""
     return decoded.where("is_change").drop("reason", "is_change", "value")
 
 

@@ -69,8 +69,11 @@ def history_run(spark: SparkSession, data_dir: str, spec: TableSpec, root: str,
     decoded = cdc.decode(landed, spec).dropDuplicates(cdc.POSITION)
     # Typed changes of this run, bucketed by key: a later rebuild of a few keys
     # reads only their buckets and parses no JSON again.
+    # Repartitioning on the bucket writes one file per bucket and run instead of
+    # one per task and bucket.
     (decoded.where("is_change").drop("reason", "is_change", "value")
      .withColumn("_bucket", key_bucket(F.col("id")))
+     .repartition("_bucket")
      .write.mode("append").partitionBy("_bucket").parquet(changes_path))
     new = spark.read.parquet(changes_path).where(_in_slice(F.col("kafka_timestamp"), lo, hi))
     if prev is None:

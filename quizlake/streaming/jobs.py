@@ -195,11 +195,3 @@ def run_stream_incremental_answers(spark: SparkSession, data_dir: str) -> DataFr
     return incremental_answers(spark, table_path(data_dir, "answer_details"),
                                w.table("questions", ["id", "correct_answer"]),
                                w.submission_state.select("id", "student_id"), run_dir(spark, "stream_answers"))
-
-
-def run_stream_restart_single(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restart run directly over the message table (one input file)."""
-    root = run_dir(spark, "stream_restart")
-    return restart_run(spark, table_path(data_dir, SUBMISSIONS.source_table), root, stop_after=1,
-                       fail_after_batch=0)
-
