@@ -100,8 +100,7 @@ def layers() -> dict[str, tuple[str, tuple[str, ...]]]:
     out.update(_cdc_layers("submission", SUBMISSIONS))
     out.update(_cdc_layers("student", STUDENTS))
     out.update(_cdc_layers("teacher", TEACHERS))
-    out["submission_state"] = (_file("submission_state").replace("submission_latest", "submission_latest"),
-                               ("submission_latest",))
+    out["submission_state"] = (_file("submission_state"), ("submission_latest",))
     out["sessions_utc"] = (_file("sessions_utc"), ())
     out["answers_utc"] = (_file("answers_utc"), ())
     out["tests_utc"] = (_file("tests_utc"), ())
