@@ -87,9 +87,10 @@ def history_run(spark: SparkSession, data_dir: str, spec: TableSpec, root: str,
     run = f"{root}/run-{k:06d}"
     write_table(h, f"{run}/history")
     write_table(l_, f"{run}/last_applied")
+    # The new cut: the bound asked for, else the newest message of this run's
+    # slice (only the slice is read), else the previous cut.
     cut = F.lit(hi).cast("timestamp") if hi is not None else F.max("kafka_timestamp")
-    landed_all = spark.read.parquet(bronze_path)
-    landed_all.agg(F.coalesce(cut, F.lit(lo).cast("timestamp")).alias("cut")).write.mode("overwrite") \
+    landed.agg(F.coalesce(cut, F.lit(lo).cast("timestamp")).alias("cut")).write.mode("overwrite") \
         .parquet(f"{run}/cut")
     return spark.read.parquet(f"{run}/history")
 
