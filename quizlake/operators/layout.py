@@ -1,6 +1,6 @@
 """Physical layouts that let scans skip data: date partitioning, Z-order
-clustering and compaction. Each writes to a new location and leaves the source
-untouched."""
+clustering and compaction. Each writes to a new location (an existing one is
+an error) and leaves the source untouched."""
 
 from __future__ import annotations
 
@@ -17,7 +17,7 @@ def write_partitioned(df: DataFrame, path: str, date_col: str, order_col: str,
     and a busy date is split over several tasks instead of landing in one."""
     n = files_hint or df.sparkSession.sparkContext.defaultParallelism
     (df.repartitionByRange(n, date_col, order_col)
-       .write.mode("overwrite").partitionBy(date_col).parquet(path))
+       .write.partitionBy(date_col).parquet(path))
 
 
 def z_order_key(df: DataFrame, a: str, b: str, bits: int = 10, rel_err: float = 0.001,
@@ -55,7 +55,7 @@ def write_z_ordered(df: DataFrame, path: str, a: str, b: str, n_files: int | Non
     n = n_files or df.sparkSession.sparkContext.defaultParallelism
     z = z_order_key(df, a, b, stats=stats)
     (z.repartitionByRange(n, "_z").sortWithinPartitions("_z").drop("_z")
-      .write.mode("overwrite").parquet(path))
+      .write.parquet(path))
 
 
 def compact(spark: SparkSession, source: DataFrame, target: str, n_files: int, key: str) -> None:
@@ -63,5 +63,5 @@ def compact(spark: SparkSession, source: DataFrame, target: str, n_files: int, k
     partitioning on ``key`` spreads rows evenly without a global sort."""
     if n_files < 1:
         raise ValueError("n_files must be at least 1")
-    (source.repartition(n_files, key).write.mode("overwrite")
+    (source.repartition(n_files, key).write
            .option("maxRecordsPerFile", 0).parquet(target))

@@ -3,6 +3,8 @@ run-by-run merge, and the gold type 2 publication."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,7 +60,7 @@ def history_run(spark: SparkSession, data_dir: str, spec: TableSpec, root: str,
     w = Warehouse(spark, data_dir)
     runs = [n for n in list_dirs(spark, root) if n.startswith("run-")
             and path_exists(spark, f"{root}/{n}/cut/_SUCCESS")]
-    prev = runs[-1] if runs else None
+    prev = max(runs, key=lambda n: int(n.split("-")[1])) if runs else None
     lo = spark.read.parquet(f"{root}/{prev}/cut").first()["cut"] if prev else None
     hi = upto
     k = int(prev.split("-")[1]) + 1 if prev else 0
@@ -84,14 +86,15 @@ def history_run(spark: SparkSession, data_dir: str, spec: TableSpec, root: str,
         last = spark.read.parquet(f"{root}/{prev}/last_applied")
         h = scd2.merge(hist, last, new, spark.read.parquet(changes_path), spec, w.now, bucket_of=key_bucket)
         l_ = _merge_latest(last, new, spec)
-    run = f"{root}/run-{k:06d}"
+    # A new folder per attempt: an interrupted run leaves a folder without a
+    # cut, which later runs ignore.
+    run = f"{root}/run-{k:06d}-{uuid.uuid4().hex[:8]}"
     write_table(h, f"{run}/history")
     write_table(l_, f"{run}/last_applied")
     # The new cut: the bound asked for, else the newest message of this run's
     # slice (only the slice is read), else the previous cut.
     cut = F.lit(hi).cast("timestamp") if hi is not None else F.max("kafka_timestamp")
-    landed.agg(F.coalesce(cut, F.lit(lo).cast("timestamp")).alias("cut")).write.mode("overwrite") \
-        .parquet(f"{run}/cut")
+    landed.agg(F.coalesce(cut, F.lit(lo).cast("timestamp")).alias("cut")).write.parquet(f"{run}/cut")
     return spark.read.parquet(f"{run}/history")
 
 

@@ -13,8 +13,9 @@ def append_table(df: DataFrame, path: str) -> None:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write a table to a location of its own (a fresh path per version)."""
-    w = df.write.mode("overwrite")
+    """Write a table to a new location of its own; an existing path is an
+    error, never overwritten."""
+    w = df.write
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -30,7 +31,7 @@ def publish_table(spark: SparkSession, df: DataFrame, name: str, root: str,
     table with types, NOT NULL keys and comments on the first publication.
     """
     loc = f"{root}/{name}/v-{uuid.uuid4().hex[:12]}"
-    df.write.mode("overwrite").parquet(loc)
+    df.write.parquet(loc)
     if not spark.catalog.tableExists(name):
         if ddl:
             spark.sql(ddl.format(name=name, location=loc))

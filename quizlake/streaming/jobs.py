@@ -152,10 +152,10 @@ def live_activity(spark: SparkSession, source: str, root: str, max_files_per_tri
     if trigger is not None:
         return None
     _finish(q)
-    from quizlake.sources.batch_folders import _committed
+    from quizlake.sources.batch_folders import batch_path, committed_batches
 
-    last = _committed(spark, f"{root}/panel", "batch")
-    return spark.read.parquet(f"{root}/panel/batch={last[-1]:012d}")
+    last = committed_batches(spark, f"{root}/panel")[-1]
+    return spark.read.parquet(batch_path(spark, f"{root}/panel", last))
 
 
 def run_stream_live_activity(spark: SparkSession, data_dir: str) -> DataFrame:
