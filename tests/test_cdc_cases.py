@@ -66,6 +66,7 @@ def test_split_into_batches_gives_same_state(spark):
 
 
 def test_quarantine_reasons(spark):
+    # Deliberately broken message texts, made up for this test.
     rows = [
         (1, "{oops"), (2, ""), (3, "null"), (4, "ping"), (5, "{}"),
         (6, envelope("x", 1000, after={"id": 1})),
