@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quizlake.llm import byte_bpe, jaccard_join, line_dedup, packing, phrase_fingerprint, quality
+from quizlake.llm import byte_bpe, cover_tree, jaccard_join, line_dedup, packing, phrase_fingerprint, quality, suffix_dedup
 from quizlake.llm.common import documents
 from quizlake.llm.vocabulary import rank_file
 
@@ -60,3 +60,16 @@ def group_near_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents whose sets of three-word shingles are at least 90 % alike."""
     groups = jaccard_join.near_groups(documents(spark, data_dir), words=3, percent=90)
     return groups.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))
+
+
+def group_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links of every vector at a cosine of at least 0.9, and its group."""
+    groups = cover_tree.near_vectors(documents(spark, data_dir, "embeddings"))
+    return groups.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"),
+                         F.col("id").eqNullSafe(F.col("component")).alias("kept"))
+
+
+def drop_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove all strings of 200 bytes that occur twice; sizes and a digest of what stays."""
+    docs = suffix_dedup.drop_repeats(documents(spark, data_dir).select("doc_id", "text"))
+    return docs.select("doc_id", "repeats.n_bytes", "repeats.n_removed", "repeats.n_spans", F.sha2("repeats.kept", 256).alias("kept_sha256"))
