@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quizlake.llm import byte_bpe, cover_tree, jaccard_join, line_dedup, packing, phrase_fingerprint, quality, suffix_dedup
+from quizlake.llm import byte_bpe, cover_tree, jaccard_join, line_dedup, main_text, packing, phrase_fingerprint, quality, suffix_dedup
 from quizlake.llm.common import documents
 from quizlake.llm.vocabulary import rank_file
 
@@ -73,3 +73,9 @@ def drop_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove all strings of 200 bytes that occur twice; sizes and a digest of what stays."""
     docs = suffix_dedup.drop_repeats(documents(spark, data_dir).select("doc_id", "text"))
     return docs.select("doc_id", "repeats.n_bytes", "repeats.n_removed", "repeats.n_spans", F.sha2("repeats.kept", 256).alias("kept_sha256"))
+
+
+def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page and its length in code points."""
+    pages = main_text.extract(documents(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
