@@ -22,7 +22,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     rounds grows with the logarithm of the longest path. Null ids and loops are
     left out.
     """
-    edges = edges.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    # Written first: every round reads its edges several times.
+    edges = stored(edges.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "components")
     before = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
