@@ -23,6 +23,8 @@ from quizlake.llm.common import fresh, stored, utf8
 ANCHOR = 32
 #: Bytes of one symbol of the transforms.
 SYMBOL = 40
+#: Bytes of windows that are merged at once, unless one anchor has more.
+_TOGETHER = 2 << 20
 #: A longer text is searched in parts that overlap by a window.
 _PART = 1 << 23
 _BASE = 0x9E3779B97F4A7C15
@@ -192,7 +194,7 @@ def repeated_ranges(texts: DataFrame, window: int) -> DataFrame:
         for table in groups(batches, "anchor"):
             waiting.append(table)
             size += table.nbytes
-            if size > 8 << 20:
+            if size > _TOGETHER:
                 yield from ranges(pa.concat_tables(waiting))
                 waiting, size = [], 0
         if waiting:
