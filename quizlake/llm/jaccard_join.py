@@ -217,7 +217,8 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80, block: int =
         edges = np.array(links_within(ids, sets, percent, own == low if low[0] != high[0] else None), np.int64).reshape(-1, 2)
         return pa.table({"a": edges[:, 0], "b": edges[:, 1]})
 
-    links = (texts.join(members, F.col("id") == F.col("_id")).drop("_id").filter(F.length("text") > 0)
+    # The members grow with the corpus, so they are never broadcast.
+    links = (texts.join(members.hint("merge"), F.col("id") == F.col("_id")).drop("_id").filter(F.length("text") > 0)
              .groupBy("component", "low", "high").applyInArrow(compare, "a long, b long"))
     groups = connected_components(links.unionByName(same))
     return (described.select("id", "n").join(groups.withColumnRenamed("id", "_id"), F.col("id") == F.col("_id"), "left")
