@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quizlake.llm.common import fresh, utf8
+from quizlake.llm.common import fresh, stored, utf8
 
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 _BLANKS = b" \t\n\x0b\x0c\r"
@@ -51,8 +51,9 @@ def drop_common_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5,
             yield pa.record_batch([pa.array(ids, batch.schema.field(0).type), pa.array(lines, pa.binary())], ["doc", "line"])
 
     lines = docs.select(F.col(id_col).alias("doc"), utf8(text_col).alias("text")).mapInArrow(keys, f"doc {id_type}, line binary")
-    common = (lines.groupBy("line").agg(F.count_distinct("doc").alias("n"), F.max("doc").alias("keeper"))
-              .filter(F.col("n") >= min_docs).select("line", "keeper"))
+    # Written, so that the join below shuffles both sides and can split a line that very many documents hold.
+    common = stored(lines.groupBy("line").agg(F.count_distinct("doc").alias("n"), F.max("doc").alias("keeper"))
+                    .filter(F.col("n") >= min_docs).select("line", "keeper"), "common-lines")
     drops = (lines.join(common, "line").filter(~F.col("doc").eqNullSafe(F.col("keeper")))
              .groupBy(F.col("doc").alias("_of")).agg(F.collect_set("line").alias("_drops")))
 
