@@ -21,16 +21,16 @@ from quizlake.llm.common import utf8
 _ODD = np.random.default_rng(7).integers(0, 1 << 31, 256, np.uint32) * np.uint32(2) + np.uint32(1)
 
 
-def phrases(text: bytes) -> set[bytes]:
-    """The set of phrases; a last phrase seen before adds nothing."""
-    seen: set[bytes] = set()
-    add, start = seen.add, 0
-    for end in range(1, len(text) + 1):
+def extend(seen: set[bytes], text: bytes, start: int = 0) -> tuple[list[bytes], int]:
+    """Parse ``text`` from ``start`` on; the new phrases, which are added to ``seen``, and where the unfinished last one starts."""
+    new: list[bytes] = []
+    for end in range(start + 1, len(text) + 1):
         phrase = text[start:end]
         if phrase not in seen:
-            add(phrase)
+            seen.add(phrase)
+            new.append(phrase)
             start = end
-    return seen
+    return new, start
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -39,17 +39,42 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint32(16)
 
 
-def fingerprint(text: bytes, size: int = 128) -> bytes:
-    """One byte for the minimum of each of ``size`` hash functions over the phrases; none for an empty text."""
-    if not text:
-        return b""
-    hashes = _mix(np.fromiter(map(zlib.crc32, phrases(text)), np.uint32))
+def minima(phrases: list[bytes], size: int = 128) -> np.ndarray:
+    """Minimum of each of ``size`` hash functions over the phrases."""
+    hashes = _mix(np.fromiter(map(zlib.crc32, phrases), np.uint32, len(phrases)))
     least = np.full(size, 0xFFFFFFFF, np.uint32)
     for part in np.split(hashes, range(4096, len(hashes), 4096)):
-        np.minimum(least, (part[:, None] * _ODD[:size]).min(axis=0), out=least)
+        if len(part):
+            np.minimum(least, (part[:, None] * _ODD[:size]).min(axis=0), out=least)
+    return least
+
+
+def seal(least: np.ndarray) -> bytes:
+    """A fingerprint: one byte for each minimum."""
     return _mix(least).astype(np.uint8).tobytes()
 
 
+def fingerprint(text: bytes) -> bytes:
+    """Fingerprint of a text; none for an empty one."""
+    return seal(minima(extend(set(), text)[0])) if text else b""
+
+
+class Edited:
+    """Fingerprints of a text and of a copy with another end; what both start with is parsed once."""
+
+    def __init__(self, text: bytes, shared: int):
+        self.seen: set[bytes] = set()
+        start, self.begin = extend(self.seen, text[:shared])
+        end, _ = extend(self.seen, text, self.begin)
+        self.start = minima(start)
+        self.own = seal(np.minimum(self.start, minima(end))) if text else b""
+        self.seen.difference_update(end)
+
+    def copy(self, text: bytes) -> bytes:
+        """Fingerprint of a text with the shared start; may be asked for once."""
+        return seal(np.minimum(self.start, minima(extend(self.seen, text, self.begin)[0]))) if text else b""
+
+
 def likeness(a: bytes, b: bytes) -> float:
     """Estimated share of common phrases, 0 to 1; two empty texts are alike."""
     if not a or not b:
@@ -103,13 +128,6 @@ def compare_with_next(docs: DataFrame, blocks: int | None = None, id_col: str =
     names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
     types = [None, pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
 
-    def compare(doc, text: bytes, own: bytes, following: bytes, its: bytes) -> tuple:
-        chars = text.decode("utf-8", "replace")
-        cut = len(chars) // 3
-        edited = (chars[:len(chars) - cut] + following[:4 * cut].decode("utf-8", "replace")[:cut]).encode()
-        changed = fingerprint(edited)
-        return (doc, len(chars), hashlib.sha256(edited).hexdigest(), own.hex(), changed.hex(), likeness(own, changed), likeness(own, its))
-
     def run(batches):
         last = None  # the document that waits for its successor
         for batch in batches:
@@ -119,10 +137,17 @@ def compare_with_next(docs: DataFrame, blocks: int | None = None, id_col: str =
                     last = None
                 if tail and not last:
                     continue
-                own = fingerprint(text)
+                chars = text.decode("utf-8", "replace")
+                cut = len(chars) // 3
+                kept = chars[:len(chars) - cut].encode()
+                parsed = Edited(text, len(kept))
                 if last:
-                    rows.append(compare(*last[1:], text, own))
-                last = None if tail else (block, doc, text, own)
+                    _, before, n_chars, n_cut, start, its = last
+                    edited = start + chars[:n_cut].encode()
+                    changed = its.copy(edited)
+                    rows.append((before, n_chars, hashlib.sha256(edited).hexdigest(), its.own.hex(), changed.hex(),
+                                 likeness(its.own, changed), likeness(its.own, parsed.own)))
+                last = None if tail else (block, doc, len(chars), cut, kept, parsed)
             columns = list(zip(*rows)) or [()] * 7
             yield pa.record_batch([pa.array(v, t or batch.schema.field("id").type) for v, t in zip(columns, types)], names)
 
