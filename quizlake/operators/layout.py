@@ -59,9 +59,9 @@ def write_z_ordered(df: DataFrame, path: str, a: str, b: str, n_files: int | Non
 
 
 def compact(spark: SparkSession, source: DataFrame, target: str, n_files: int, key: str) -> None:
-    """Rewrite ``source`` as exactly ``n_files`` files at ``target``. Hash
-    partitioning on ``key`` spreads rows evenly without a global sort."""
+    """Rewrite ``source`` as exactly ``n_files`` files at ``target``. Ranges
+    of the unique ``key`` hold equally many rows, so no file is left out."""
     if n_files < 1:
         raise ValueError("n_files must be at least 1")
-    (source.repartition(n_files, key).write
+    (source.repartitionByRange(n_files, key).write
            .option("maxRecordsPerFile", 0).parquet(target))

@@ -157,7 +157,8 @@ def fact_question_answer(answers: DataFrame, questions: DataFrame,
     first = (answers.groupBy("submission_id", "question_id")
              .agg(F.min(F.struct("submitted_at", "id")).alias("_first")))
     base = answer_facts_unflagged(answers, questions, submission_state)
-    j = base.join(first, ["submission_id", "question_id"])
+    # Every pair has a first row; as a left join it costs nothing where the flag is not read.
+    j = base.join(first, ["submission_id", "question_id"], "left")
     revisited = (F.col("_first.id") != F.col("answer_id"))
     return j.withColumn("is_revisited", revisited).select(*ANSWER_FACT_COLUMNS)
 

@@ -12,7 +12,7 @@ from quizlake.operators import cdc, scd2
 from quizlake.plans.warehouse import Warehouse
 from quizlake.schemas import STUDENTS, TEACHERS, TableSpec
 from quizlake.session import run_dir
-from quizlake.sources.sinks import append_table, write_table
+from quizlake.sources.sinks import write_table
 from quizlake.sources.tables import list_dirs, path_exists, read_messages
 
 
@@ -50,51 +50,56 @@ def run_dim_student_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_run(spark: SparkSession, data_dir: str, spec: TableSpec, root: str, upto=None) -> DataFrame:
     """One scheduled run of ``spec``'s history below ``root``.
 
-    Reads only the messages whose broker timestamp is after the previous run's
-    cut and at most ``upto`` (everything available when ``upto`` is None),
-    appends them to bronze and to a typed change table bucketed by key, merges
-    their changes into the stored history and writes the new history, each
-    key's last applied change and the new cut to a folder of its own. A run
-    folder counts once its cut is written, so an interrupted run is redone.
+    Lands the messages beyond the last offset that an earlier run landed from
+    their topic partition, and of these only those with a broker timestamp of at
+    most ``upto`` (all if it is None). A message that arrives late or with a
+    broker time seen before is therefore never missed. The run writes its bronze
+    messages, their typed changes, the merged history, each key's last applied
+    change and the offsets reached to folders of its own. It counts once its
+    offsets are written, so an interrupted run leaves nothing behind for others.
     """
     w = Warehouse(spark, data_dir)
-    runs = [n for n in list_dirs(spark, root) if n.startswith("run-")
-            and path_exists(spark, f"{root}/{n}/cut/_SUCCESS")]
-    prev = max(runs, key=lambda n: int(n.split("-")[1])) if runs else None
-    lo = spark.read.parquet(f"{root}/{prev}/cut").first()["cut"] if prev else None
-    hi = upto
+    runs = sorted((n for n in list_dirs(spark, root) if n.startswith("run-")
+                   and path_exists(spark, f"{root}/{n}/offsets/_SUCCESS")), key=lambda n: int(n.split("-")[1]))
+    prev = runs[-1] if runs else None
     k = int(prev.split("-")[1]) + 1 if prev else 0
-    bronze_path, changes_path = f"{root}/bronze", f"{root}/changes"
-    msgs = read_messages(spark, data_dir, spec.source_table).where(_in_slice(F.col("timestamp"), lo, hi))
-    append_table(cdc.bronze_ingest(msgs, w.now), bronze_path)
-    landed = spark.read.parquet(bronze_path).where(_in_slice(F.col("kafka_timestamp"), lo, hi))
-    decoded = cdc.decode(landed, spec).dropDuplicates(cdc.POSITION)
+    name = f"run-{k:06d}-{uuid.uuid4().hex[:8]}"
+    run = f"{root}/{name}"
+    bronze = cdc.bronze_ingest(read_messages(spark, data_dir, spec.source_table), w.now)
+    if upto is not None:
+        bronze = bronze.where(F.col("kafka_timestamp") <= F.lit(upto).cast("timestamp"))
+    if prev:
+        # One row per topic partition.
+        reached = spark.read.parquet(f"{root}/{prev}/offsets")
+        bronze = (bronze.join(F.broadcast(reached), ["topic", "partition"], "left")
+                  .where(F.col("reached").isNull() | (F.col("offset") > F.col("reached"))).drop("reached")
+                  .select(bronze.columns))
+    write_table(bronze, f"{run}/bronze")
+    landed = spark.read.schema(bronze.schema).parquet(f"{run}/bronze")
     # Typed changes of this run, bucketed by key: a later rebuild of a few keys
     # reads only their buckets and parses no JSON again.
     # Repartitioning on the bucket writes one file per bucket and run instead of
     # one per task and bucket.
-    (decoded.where("is_change").drop("reason", "is_change", "value")
-     .withColumn("_bucket", key_bucket(F.col("id")))
-     .repartition("_bucket")
-     .write.mode("append").partitionBy("_bucket").parquet(changes_path))
-    new = spark.read.parquet(changes_path).where(_in_slice(F.col("kafka_timestamp"), lo, hi))
+    changes = (cdc.decode(landed, spec).dropDuplicates(cdc.POSITION).where("is_change").drop("reason", "is_change", "value")
+               .withColumn("_bucket", key_bucket(F.col("id"))))
+    changes.repartition("_bucket").write.partitionBy("_bucket").parquet(f"{root}/changes/_run={name}")
+    every = (spark.read.schema(changes.schema).option("basePath", f"{root}/changes")
+             .parquet(*(f"{root}/changes/_run={n}" for n in [*runs, name])))
+    new = spark.read.schema(changes.schema).parquet(f"{root}/changes/_run={name}")
     if prev is None:
         h = scd2.history(new, spec, w.now)
         l_ = cdc.reduce_latest(new, spec)
     else:
         hist = spark.read.parquet(f"{root}/{prev}/history")
         last = spark.read.parquet(f"{root}/{prev}/last_applied")
-        h = scd2.merge(hist, last, new, spark.read.parquet(changes_path), spec, w.now, bucket_of=key_bucket)
+        h = scd2.merge(hist, last, new, every, spec, w.now, bucket_of=key_bucket)
         l_ = _merge_latest(last, new, spec)
-    # A new folder per attempt: an interrupted run leaves a folder without a
-    # cut, which later runs ignore.
-    run = f"{root}/run-{k:06d}-{uuid.uuid4().hex[:8]}"
     write_table(h, f"{run}/history")
     write_table(l_, f"{run}/last_applied")
-    # The new cut: the bound asked for, else the newest message of this run's
-    # slice (only the slice is read), else the previous cut.
-    cut = F.lit(hi).cast("timestamp") if hi is not None else F.max("kafka_timestamp")
-    landed.agg(F.coalesce(cut, F.lit(lo).cast("timestamp")).alias("cut")).write.parquet(f"{run}/cut")
+    offsets = landed.select("topic", "partition", F.col("offset").alias("reached"))
+    if prev:
+        offsets = offsets.unionByName(reached)
+    write_table(offsets.groupBy("topic", "partition").agg(F.max("reached").alias("reached")), f"{run}/offsets")
     return spark.read.parquet(f"{run}/history")
 
 
@@ -121,15 +126,6 @@ def hourly_history_refresh(spark: SparkSession, data_dir: str, root: str, upto=N
     return parts[0].unionByName(parts[1])
 
 
-def _in_slice(c, lo, hi):
-    cond = F.lit(True)
-    if lo is not None:
-        cond = cond & (c > F.lit(lo).cast("timestamp"))
-    if hi is not None:
-        cond = cond & (c <= F.lit(hi).cast("timestamp"))
-    return cond
-
-
 KEY_BUCKETS = 64
 
 

@@ -95,7 +95,10 @@ def restart_run(spark: SparkSession, landing: str, root: str, stop_after: int =
     q = p.start_bronze(spark, landing, bronze_path, bck, "1 second", max_files_per_trigger=1)
     deadline = time.time() + 300
     while len([x for x in q.recentProgress if x.get("numInputRows", 0) > 0]) < stop_after \
-            and q.isActive and time.time() < deadline:
+            and q.isActive:
+        if time.time() > deadline:
+            q.stop()
+            raise TimeoutError(f"bronze did not complete {stop_after} micro-batches in 300 seconds")
         time.sleep(0.2)
     q.stop()
     _finish(p.start_bronze(spark, landing, bronze_path, bck, None, max_files_per_trigger=1))

@@ -161,3 +161,32 @@ def test_scheduled_runs_resume_from_the_stored_cut(spark, sf001, tmp_path):
     assert spark_rows(again, ["silver_processed_at"]) == spark_rows(full, ["silver_processed_at"])
     report = {r.table_name: r for r in history.hourly_history_refresh(spark, data_dir, str(tmp_path / "h2")).collect()}
     assert set(report) == {"teachers", "students"}
+
+
+def test_late_messages_reach_the_history(spark, tmp_path):
+    """Messages that land after a run with a broker time it has passed already; made-up students."""
+    import json
+
+    from quizlake.plans import history
+    from quizlake.schemas import MESSAGE_SCHEMA, STUDENTS
+
+    def message(student, partition, offset, minute):
+        row = {"id": student, "student_name": f"S{student}", "email": "s@example.com", "enrollment_date": "2026-03-01T00:00:00Z",
+               "created_at": "2026-03-01T00:00:00Z", "updated_at": "2026-03-01T00:00:00Z"}
+        value = json.dumps({"before": None, "after": row, "source": {}, "op": "c", "ts_ms": 1_772_500_000_000 + minute, "transaction": None})
+        at = dt.datetime(2026, 3, 3, 10, minute)
+        return (b"{}", value.encode(), "quizsrv.public.students", partition, offset, at, 0)
+
+    def land(messages, name):
+        folder = str(tmp_path / name)
+        spark.createDataFrame(messages, MESSAGE_SCHEMA).write.parquet(f"{folder}/student_messages.parquet")
+        return folder
+
+    first = [message(1, 0, 0, 5), message(2, 0, 1, 9)]
+    late = [message(3, 1, 0, 4), message(4, 0, 2, 9)]  # an earlier and an equal broker time
+    root = str(tmp_path / "history")
+    assert history.history_run(spark, land(first, "a"), STUDENTS, root, dt.datetime(2026, 1, 1)).count() == 0  # before any message
+    assert history.history_run(spark, land(first, "b"), STUDENTS, root).count() == 2
+    after = land(first + late, "c")
+    assert history.history_run(spark, after, STUDENTS, root).count() == 4
+    assert history.history_run(spark, after, STUDENTS, root).count() == 4
