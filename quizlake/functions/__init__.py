@@ -2,8 +2,8 @@
 so they run inside whole-stage code generation."""
 
 from quizlake.functions.columns import (
-    content_hash, epoch_diff, iso_timestamp, pct, ratio, surrogate_key, z_interleave,
+    epoch_diff, iso_timestamp, pct, ratio, surrogate_key, z_interleave,
 )
 
-__all__ = ["content_hash", "epoch_diff", "iso_timestamp", "pct", "ratio", "surrogate_key",
+__all__ = ["epoch_diff", "iso_timestamp", "pct", "ratio", "surrogate_key",
            "z_interleave"]

@@ -36,12 +36,6 @@ def iso_timestamp(text) -> Column:
     return F.when(t.rlike(_ISO_PREFIX), F.try_to_timestamp(t))
 
 
-def content_hash(cols: list[str]) -> Column:
-    """NULL-safe fingerprint of the given columns: ``(a, NULL)`` and ``(NULL, a)``
-    differ because the JSON form keeps field names."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
-
-
 def surrogate_key(*parts) -> Column:
     """Deterministic text id from the parts (same input, same id on every run)."""
     return F.sha2(F.concat_ws("|", *[_c(p).cast("string") for p in parts]), 256).substr(1, 32)

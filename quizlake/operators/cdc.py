@@ -37,6 +37,19 @@ def bronze_ingest(messages: DataFrame, now: Column | None = None) -> DataFrame:
     )
 
 
+#: Unquoted JSON values that a text field would take over as their text.
+_UNQUOTED = r"^(-?\d|true$|false$|\[|\{)"
+#: Change times beyond the year 9999 are no timestamps.
+_MAX_TS_MS = 253_402_300_799_999
+
+
+def _quoted_text(field: Column, path: Column) -> Column:
+    """``field`` unless its JSON value at ``path`` is not a string. Only the rare
+    texts that look like another type are looked up in the message again."""
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json("value"), path, "variant"))
+    return F.when(~field.rlike(_UNQUOTED) | (kind == "STRING"), field)
+
+
 def decode(bronze: DataFrame, spec: TableSpec, with_extra: bool = False) -> DataFrame:
     """Classify and decode every bronze row in a single JSON parse.
 
@@ -44,10 +57,13 @@ def decode(bronze: DataFrame, spec: TableSpec, with_extra: bool = False) -> Data
     ``change_ts``, ``reason`` (null for a valid change and for a tombstone),
     ``is_change`` and the typed columns of the required image (``after`` for
     c, r and u, ``before`` for d). A field of the wrong JSON type is null; the
-    row stays.
+    row stays. A ``ts_ms`` after the year 9999, such as one in nanoseconds, counts
+    as missing.
     """
-    env = F.from_json(F.col("value"), spec.envelope_schema(with_extra=True),
-                      {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"})
+    # As the only element of an array, a message with anything before or after
+    # its object does not parse, or gives more than one element.
+    found = F.from_json(F.concat(F.lit("["), "value", F.lit("]")), T.ArrayType(spec.envelope_schema()),
+                        {"allowSingleQuotes": "false"})
     # The parse is expensive and every later column reads it. A filter placed on
     # a derived column would otherwise be pushed below the parsing projection
     # with the parse inlined once per reference. Emitting the parsed envelope
@@ -55,30 +71,31 @@ def decode(bronze: DataFrame, spec: TableSpec, with_extra: bool = False) -> Data
     # pushed beneath, so each message is parsed exactly once. Filters on raw
     # message columns belong on the input, before decoding.
     df = bronze.select("topic", "partition", "offset", "kafka_timestamp", "value",
-                       F.explode(F.array(env)).alias("_e"))
-    op = F.col("_e.op")
-    op_ok = F.coalesce(op.isin(*VALID_OPS), F.lit(False))
+                       F.explode(F.array(found)).alias("_found"))
+    df = df.withColumn("_e", F.get("_found", F.lit(0)))
+    op, ts_ms = F.col("_e.op"), F.col("_e.ts_ms")
     image = F.when(op == DELETE_OP, F.col("_e.before")).otherwise(F.col("_e.after"))
-    # A clean parse with a valid op can only come from a JSON object; the object
-    # test (a second parse) runs only for the rare rows that fail that check.
-    suspicious = F.col("_e").isNull() | F.col("_e._corrupt_record").isNotNull() | ~op_ok
-    is_object = F.when(~suspicious, F.lit(True)).otherwise(F.json_object_keys("value").isNotNull())
+    is_object = (F.size("_found") == 1) & F.col("_e").isNotNull() & F.col("value").rlike(r"\}\s*$")
     reason = (F.when(F.col("value").isNull(), F.lit(None).cast("string"))
-              .when(~is_object, F.lit(REASON_UNPARSEABLE))
-              .when(~op_ok, F.lit(REASON_BAD_OP))
-              .when(F.col("_e.ts_ms").isNull(), F.lit(REASON_MISSING_TS))
+              .when(~F.coalesce(is_object, F.lit(False)), F.lit(REASON_UNPARSEABLE))
+              .when(~F.coalesce(op.isin(*VALID_OPS), F.lit(False)), F.lit(REASON_BAD_OP))
+              .when(ts_ms.isNull() | ~ts_ms.between(-_MAX_TS_MS, _MAX_TS_MS), F.lit(REASON_MISSING_TS))
               .when(image.isNull() | image["id"].isNull(), F.lit(REASON_MISSING_KEY)))
     df = df.select(
         "topic", "partition", "offset", "kafka_timestamp", "value",
-        op.alias("op"), F.col("_e.ts_ms").alias("ts_ms"), reason.alias("reason"), image.alias("_img"),
+        op.alias("op"), ts_ms.alias("ts_ms"), reason.alias("reason"), image.alias("_img"),
     )
     typed = []
     for name, dtype in spec.typed(with_extra):
         v = F.col("_img")[name]
-        typed.append((iso_timestamp(v) if isinstance(dtype, T.TimestampType) else v).alias(name))
+        if isinstance(dtype, T.TimestampType):
+            v = iso_timestamp(v)
+        elif isinstance(dtype, T.StringType):
+            v = _quoted_text(v, F.when(F.col("op") == DELETE_OP, f"$.before.{name}").otherwise(f"$.after.{name}"))
+        typed.append(v.alias(name))
     return df.select(
         "topic", "partition", "offset", "kafka_timestamp", "value", "op", "ts_ms",
-        F.timestamp_millis("ts_ms").alias("change_ts"), "reason",
+        F.when(F.col("ts_ms").between(-_MAX_TS_MS, _MAX_TS_MS), F.timestamp_millis("ts_ms")).alias("change_ts"), "reason",
         (F.col("value").isNotNull() & F.col("reason").isNull()).alias("is_change"),
         *typed,
     )

@@ -47,14 +47,14 @@ def z_order_key(df: DataFrame, a: str, b: str, bits: int = 10, rel_err: float =
     return out.drop("_za", "_zb", "_ba", "_bb")
 
 
-def write_z_ordered(df: DataFrame, path: str, a: str, b: str, n_files: int | None = None,
+def write_z_ordered(df: DataFrame, path: str, a: str, b: str, key: str, n_files: int | None = None,
                     stats: DataFrame | None = None) -> None:
-    """Cluster rows on ``a`` and ``b`` together: range-partition on the Z value
-    into files, sort each file by it. Parquet writes per-row-group min/max
+    """Cluster rows on ``a`` and ``b`` together: range-partition on the Z value, then
+    on the unique ``key`` (which splits a pair with very many rows), into files, sort each file by it. Parquet writes per-row-group min/max
     statistics, which a filter on either column then uses to skip files."""
     n = n_files or df.sparkSession.sparkContext.defaultParallelism
     z = z_order_key(df, a, b, stats=stats)
-    (z.repartitionByRange(n, "_z").sortWithinPartitions("_z").drop("_z")
+    (z.repartitionByRange(n, "_z", key).sortWithinPartitions("_z").drop("_z")
       .write.parquet(path))
 
 

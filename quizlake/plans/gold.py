@@ -116,22 +116,16 @@ def normalized_option(col: Column) -> Column:
     return F.upper(F.regexp_replace(col, r"^\s+|\s+$", ""))
 
 
-def answer_facts_unflagged(answers: DataFrame, questions: DataFrame,
-                           submission_state: DataFrame) -> DataFrame:
-    """Answer fact columns except ``is_revisited``: row-wise work and two
-    lookups (the question's key, the attempt's student), no window, so the same
-    function serves a stream."""
-    a = answers.alias("x")
+def graded_answers(answers: DataFrame, questions: DataFrame) -> DataFrame:
+    """Answer fact columns except ``student_id`` and ``is_revisited``: row-wise work
+    and one lookup of the question's key, so the same function serves a stream."""
     q = questions.select(F.col("id").alias("q_id"), "correct_answer")
-    st = submission_state.select(F.col("id").alias("att_id"), F.col("student_id").alias("att_student"))
-    j = a.join(q, F.col("x.question_id") == F.col("q_id"), "left") \
-         .join(st, F.col("x.submission_id") == F.col("att_id"), "left")
+    j = answers.alias("x").join(q, F.col("x.question_id") == F.col("q_id"), "left")
     correct = F.when(F.col("selected_option").isNull() | F.col("q_id").isNull()
                      | F.col("correct_answer").isNull(), F.lit(None).cast("boolean")) \
                .otherwise(normalized_option(F.col("selected_option")) == F.col("correct_answer"))
     return j.select(
-        F.col("id").alias("answer_id"), "submission_id", F.col("att_student").alias("student_id"),
-        "question_id", "test_id", "session_id", correct.alias("is_correct"),
+        F.col("id").alias("answer_id"), "submission_id", "question_id", "test_id", "session_id", correct.alias("is_correct"),
         epoch_diff("submitted_at", "opened_at").alias("time_taken_for_question_seconds"),
         F.col("submitted_at").alias("question_submission_timestamp"))
 
@@ -156,7 +150,8 @@ def fact_question_answer(answers: DataFrame, questions: DataFrame,
     """
     first = (answers.groupBy("submission_id", "question_id")
              .agg(F.min(F.struct("submitted_at", "id")).alias("_first")))
-    base = answer_facts_unflagged(answers, questions, submission_state)
+    students = submission_state.select(F.col("id").alias("submission_id"), "student_id")
+    base = graded_answers(answers, questions).join(students, "submission_id", "left")
     # Every pair has a first row; as a left join it costs nothing where the flag is not read.
     j = base.join(first, ["submission_id", "question_id"], "left")
     revisited = (F.col("_first.id") != F.col("answer_id"))

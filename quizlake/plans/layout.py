@@ -23,7 +23,7 @@ def run_layout_zorder_write(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{run_dir(spark, 'layout_zorder')}/fact_question_answer"
     # The fact's test and question ids are the answer table's, so their
     # quantiles come from a two-column scan of it.
-    layout.write_z_ordered(w.fact_answer, path, "test_id", "question_id",
+    layout.write_z_ordered(w.fact_answer, path, "test_id", "question_id", "answer_id",
                            stats=w.table("answer_details", ["test_id", "question_id"]))
     return spark.read.parquet(path)
 

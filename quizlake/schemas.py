@@ -87,7 +87,6 @@ class TableSpec:
             T.StructField("after", img),
             T.StructField("op", T.StringType()),
             T.StructField("ts_ms", T.LongType()),
-            T.StructField("_corrupt_record", T.StringType()),
         ])
 
     def typed(self, with_extra: bool = False) -> list[tuple[str, T.DataType]]:

@@ -169,18 +169,19 @@ def incremental_answers(spark: SparkSession, source: str, questions: DataFrame,
                         root: str, max_files_per_trigger: int | None = None,
                         trigger: str | None = None) -> DataFrame | None:
     """Answer fact kept current as answers arrive. One stream appends each new
-    answer's fact row (looked up against the static question and attempt
-    tables) through the exactly-once file sink; a second keeps each pair's
-    earliest answer in the state store. The fact is their join, so a late
-    answer that becomes its pair's earliest re-flags the pair's rows."""
+    answer's fact row (looked up against the static question table) through the
+    exactly-once file sink; a second keeps each pair's earliest answer in the
+    state store. The fact is their join, so a late answer that becomes its pair's
+    earliest re-flags the pair's rows. Students are looked up in ``attempts`` when
+    the fact is read, so an answer may arrive before its attempt."""
     from quizlake.plans import gold
 
-    facts = gold.answer_facts_unflagged(p.answers_stream(spark, source, max_files_per_trigger),
-                                        questions, attempts)
+    answers = p.answers_stream(spark, source, max_files_per_trigger)
+    facts = gold.graded_answers(answers, questions)
     rows_path, first_root = f"{root}/rows", f"{root}/first"
     w1 = (facts.writeStream.format("parquet").outputMode("append").option("path", rows_path)
           .option("checkpointLocation", f"{root}/checkpoints/rows"))
-    w2 = (p.first_answers_stream(facts).writeStream.outputMode("update")
+    w2 = (p.first_answers_stream(answers).writeStream.outputMode("update")
           .option("checkpointLocation", f"{root}/checkpoints/first")
           .foreachBatch(p.first_answers_batch_function(first_root)))
     if trigger is not None:
@@ -190,7 +191,7 @@ def incremental_answers(spark: SparkSession, source: str, questions: DataFrame,
     q1, q2 = w1.trigger(availableNow=True).start(), w2.trigger(availableNow=True).start()
     _finish(q1)
     _finish(q2)
-    return p.answer_fact(spark, rows_path, first_root)
+    return p.answer_fact(spark, rows_path, first_root, attempts)
 
 
 def run_stream_incremental_answers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -172,7 +172,9 @@ def live_activity_batch_function(spark: SparkSession, sessions_root: str, panel_
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.dropDuplicates(["id"]).withColumn("_batch", F.lit(batch_id)), sessions_root, batch_id)
+        rest = [c for c in batch.columns if c not in ("id", "_landed")]
+        newest = batch.groupBy("id").agg(F.max_by(F.struct(*rest), "_landed").alias("_r")).select("id", "_r.*")
+        write_batch(newest.withColumn("_batch", F.lit(batch_id)), sessions_root, batch_id)
         current = latest_version(read_batches(spark, sessions_root, upto=batch_id), ["id"])
         write_batch(live_panel(current), panel_root, batch_id)
         maybe_snapshot(spark, sessions_root, batch_id,
@@ -188,7 +190,10 @@ def live_panel(sessions: DataFrame) -> DataFrame:
 
 
 def sessions_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return file_stream(spark, path, TEST_SESSIONS_SCHEMA, max_files_per_trigger)
+    """Session rows with ``_landed``, their order: newer files first replace older
+    ones, and within a file later rows replace earlier ones."""
+    return file_stream(spark, path, TEST_SESSIONS_SCHEMA, max_files_per_trigger).select(
+        "*", F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index").alias("_landed"))
 
 
 # ------------------------------------------------------------------ incremental answers
@@ -196,15 +201,15 @@ def sessions_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
 ANSWER_FACT_KEY = ["answer_id"]
 
 
-def first_answers_stream(facts: DataFrame) -> DataFrame:
+def first_answers_stream(answers: DataFrame) -> DataFrame:
     """Earliest answer per (attempt, question) so far, by ``(submitted_at, id)``:
     a streaming aggregation in update mode, so a micro-batch emits only the
     pairs it touched and the state store keeps one small row per pair. A row is
     revisited exactly when it is not its pair's earliest answer, so updating
     the pair's earliest answer re-flags all rows of the pair."""
-    return (facts.groupBy("submission_id", "question_id")
-            .agg(F.min(F.struct("question_submission_timestamp", "answer_id")).alias("_first"))
-            .select("submission_id", "question_id", F.col("_first.answer_id").alias("first_answer_id")))
+    return (answers.groupBy("submission_id", "question_id")
+            .agg(F.min(F.struct("submitted_at", "id")).alias("_first"))
+            .select("submission_id", "question_id", F.col("_first.id").alias("first_answer_id")))
 
 
 def first_answers_batch_function(first_root: str):
@@ -220,10 +225,11 @@ def answers_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return file_stream(spark, path, ANSWER_DETAILS_SCHEMA, max_files_per_trigger)
 
 
-def answer_fact(spark: SparkSession, rows_path: str, first_root: str) -> DataFrame:
-    """The answer fact: appended rows, flagged against their pair's latest
-    earliest answer."""
-    rows = spark.read.parquet(rows_path)
+def answer_fact(spark: SparkSession, rows_path: str, first_root: str, attempts: DataFrame) -> DataFrame:
+    """The answer fact: appended rows with their attempt's present student,
+    flagged against their pair's latest earliest answer."""
+    students = attempts.select(F.col("id").alias("submission_id"), "student_id")
+    rows = spark.read.parquet(rows_path).join(students, "submission_id", "left")
     first = latest_version(read_batches(spark, first_root), ["submission_id", "question_id"]).drop("_batch")
     j = rows.join(first, ["submission_id", "question_id"], "left")
     flagged = j.withColumn("is_revisited", F.coalesce(F.col("first_answer_id") != F.col("answer_id"),

@@ -99,3 +99,21 @@ def test_wrong_type_field_is_null_and_row_kept(spark):
     out = cdc.current_state(cdc.bronze_ingest(messages(spark, rows, topic="t")), SUBMISSIONS).collect()
     assert len(out) == 1 and out[0].total_score is None and out[0].is_completed is None
     assert out[0].start_time.isoformat() == "2026-03-04T10:15:30"
+
+
+def test_only_a_single_json_object_is_a_message(spark):
+    # Deliberately corrupted texts, made up for this test.
+    good = c(1, "a", 1000)
+    rows = [(1, f"{good} x"), (2, good + good), (3, f"{good},{good}"), (4, f"{good}}}"), (5, f"{good}]"),
+            (6, good.replace('"', "'")), (7, f"[{good}]"), (8, f" {good}\n"), (9, c(1, "a", 1_770_000_000_000_000_000))]
+    dec = cdc.decode(cdc.bronze_ingest(messages(spark, rows)), STUDENTS)
+    got = {r.offset: r.reason for r in cdc.quarantine(dec).collect()}
+    assert got == {**{i: "unparseable" for i in range(1, 8)}, 9: "missing_ts"}
+
+
+def test_text_of_another_json_type_is_null(spark):
+    names = [5, True, {"a": 1}, [1], "5", "true", "{", None]  # made up for this test
+    rows = [(i, c(i, name, 1000)) for i, name in enumerate(names)] + [(99, d(99, 7, 1000))]
+    dec = cdc.decode(cdc.bronze_ingest(messages(spark, rows)), STUDENTS)
+    got = {r.id: r.student_name for r in cdc.valid_changes(dec).collect()}
+    assert got == {0: None, 1: None, 2: None, 3: None, 4: "5", 5: "true", 6: "{", 7: None, 99: None}

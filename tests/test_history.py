@@ -190,3 +190,16 @@ def test_late_messages_reach_the_history(spark, tmp_path):
     after = land(first + late, "c")
     assert history.history_run(spark, after, STUDENTS, root).count() == 4
     assert history.history_run(spark, after, STUDENTS, root).count() == 4
+
+
+def test_history_holds_any_date(spark):
+    from quizlake.operators import cdc, scd2
+    from quizlake.schemas import STUDENTS
+    from tests.cases import envelope, messages, student
+
+    dates = ["0001-01-01T00:00:00Z", "9999-12-31T00:00:00Z", "9999-12-31T00:00:00Z", None]
+    rows = [(i, envelope("u", 1000 * i, after=student(1, "a") | {"enrollment_date": day})) for i, day in enumerate(dates, 1)]
+    changes = cdc.parse_changes(cdc.bronze_ingest(messages(spark, rows)), STUDENTS)
+    got = scd2.history(changes, STUDENTS).selectExpr("string(enrollment_date)", "unix_millis(start_date)", "unix_millis(end_date)")
+    assert sorted(map(tuple, got.collect()), key=lambda r: r[1]) == [
+        ("0001-01-01 00:00:00", 1000, 2000), ("9999-12-31 00:00:00", 2000, 4000), (None, 4000, None)]

@@ -110,3 +110,24 @@ def test_snapshots_give_the_same_results(spark, data_dir, tmp_path, monkeypatch)
                                    w.submission_state.select("id", "student_id"), str(tmp_path / "ansroot"),
                                    max_files_per_trigger=1)
     assert spark_rows(got) == spark_rows(w.fact_answer)
+
+
+def test_newer_session_rows_win_within_a_batch(spark, tmp_path):
+    schema = "id long, student_id long, test_id long, start_time timestamp, end_time timestamp, ttl_minutes int, last_active_page int, is_active boolean"
+    src = str(tmp_path / "landing")
+    for active in (True, False, True):
+        rows = [(i, i, 1, None, None, 30, 1, not active if i % 2 else active) for i in range(20)]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(src)
+    got = jobs.live_activity(spark, src, str(tmp_path / "root"))
+    assert [tuple(r) for r in got.collect()] == [(1, 10, 10)]
+
+
+def test_students_of_answers_that_precede_their_attempt(spark, data_dir, tmp_path):
+    answers = read_table(spark, data_dir, "answer_details").limit(5)
+    src = land(answers, str(tmp_path / "landing"), 1)
+    questions = read_table(spark, data_dir, "questions").select("id", "correct_answer")
+    none = spark.createDataFrame([], "id long, student_id long")
+    root = str(tmp_path / "root")
+    assert {r.student_id for r in jobs.incremental_answers(spark, src, questions, none, root).collect()} == {None}
+    attempts = answers.selectExpr("submission_id as id", "7L as student_id").distinct()
+    assert {r.student_id for r in jobs.incremental_answers(spark, src, questions, attempts, root).collect()} == {7}
