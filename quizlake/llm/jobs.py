@@ -11,13 +11,14 @@ import zlib
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from quizlake.llm import byte_bpe, cover_tree, jaccard_join, line_dedup, main_text, packing, phrase_fingerprint, quality, suffix_dedup
 from quizlake.llm.common import documents
 from quizlake.llm.vocabulary import rank_file
 
 
-@F.arrow_udf("long")
+@F.arrow_udf(LongType())
 def crc32(data: pa.Array) -> pa.Array:
     return pa.array([zlib.crc32(x) for x in data.to_pylist()], pa.int64())
 
