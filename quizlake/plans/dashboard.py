@@ -323,7 +323,10 @@ def run_sessions_per_completed_test(spark: SparkSession, data_dir: str) -> DataF
 
 
 def run_daily_completed_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily_completed_tests(Warehouse(spark, data_dir).fact_attempt)
+    """Publish the aggregate for dashboard reads and return it as stored."""
+    from quizlake.plans.refresh import publish
+
+    return publish(spark, "daily_completed_tests", daily_completed_tests(Warehouse(spark, data_dir).fact_attempt))
 
 
 def run_daily_test_activity(spark: SparkSession, data_dir: str) -> DataFrame:

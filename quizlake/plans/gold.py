@@ -111,6 +111,29 @@ def fact_student_test_attempt(submission_state: DataFrame, sessions: DataFrame,
         _stamp(now).alias("data_processed_at"))
 
 
+def fact_attempt_versioned(attempts: DataFrame, tests: DataFrame, students: DataFrame, teachers: DataFrame) -> DataFrame:
+    """Attempts with the student and the teacher as they were at the start.
+
+    ``students`` and ``teachers`` are type 2 histories. Their versions never
+    overlap, so at most one matches and no attempt is doubled.
+    """
+    def versions(history: DataFrame, who: str) -> DataFrame:
+        return history.select(F.col(f"{who}_id").alias(f"_{who}"), F.col("surrogate_id").alias(f"{who}_surrogate_id"), f"{who}_name",
+                              F.col("email").alias(f"{who}_email"), F.col("start_date").alias(f"{who}_valid_from"),
+                              F.col("end_date").alias(f"_{who}_end"))
+
+    def valid(who: str) -> Column:
+        at, end = F.col("test_start_timestamp"), F.col(f"_{who}_end")
+        return (F.col(f"{who}_id") == F.col(f"_{who}")) & (F.col(f"{who}_valid_from") <= at) & (end.isNull() | (at < end))
+
+    return (attempts.select("submission_id", "student_id", "test_id", "test_start_timestamp")
+            .join(tests.select(F.col("id").alias("test_id"), "teacher_id"), "test_id", "left")
+            .join(versions(students, "student"), valid("student"), "left")
+            .join(versions(teachers, "teacher"), valid("teacher"), "left")
+            .select("submission_id", "student_id", "test_id", "teacher_id", "test_start_timestamp",
+                    *(f"{who}_{c}" for who in ("student", "teacher") for c in ("surrogate_id", "name", "email", "valid_from"))))
+
+
 def normalized_option(col: Column) -> Column:
     """A selected option letter with surrounding white space removed, upper-cased."""
     return F.upper(F.regexp_replace(col, r"^\s+|\s+$", ""))

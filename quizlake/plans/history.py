@@ -22,16 +22,21 @@ def dimension_history(w: Warehouse, spec: TableSpec) -> DataFrame:
 
 
 def run_scd2_dim_student(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dimension_history(Warehouse(spark, data_dir), STUDENTS)
+    """Store the students' history in a fresh folder and return it as stored."""
+    return history_run(spark, data_dir, STUDENTS, run_dir(spark, "scd2_dim_student"))
 
 
 def run_scd2_dim_teacher(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dimension_history(Warehouse(spark, data_dir), TEACHERS)
+    """Store the teachers' history in a fresh folder and return it as stored."""
+    return history_run(spark, data_dir, TEACHERS, run_dir(spark, "scd2_dim_teacher"))
 
 
 def run_scd2_initial_load_students(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the students' history table with one open version each and return it as stored."""
     w = Warehouse(spark, data_dir)
-    return scd2.initial_load(w.latest(STUDENTS), STUDENTS, w.now)
+    path = f"{run_dir(spark, 'scd2_initial_load')}/history"
+    write_table(scd2.initial_load(w.latest(STUDENTS), STUDENTS, w.now), path)
+    return spark.read.parquet(path)
 
 
 def dim_student_history(history_rows: DataFrame) -> DataFrame:
@@ -44,23 +49,22 @@ def run_dim_student_history(spark: SparkSession, data_dir: str) -> DataFrame:
     from quizlake.plans.refresh import publish
 
     return publish(spark, "dim_student_history",
-                   dim_student_history(run_scd2_dim_student(spark, data_dir)))
+                   dim_student_history(dimension_history(Warehouse(spark, data_dir), STUDENTS)))
 
 
 def history_run(spark: SparkSession, data_dir: str, spec: TableSpec, root: str, upto=None) -> DataFrame:
     """One scheduled run of ``spec``'s history below ``root``.
 
-    Lands the messages beyond the last offset that an earlier run landed from
-    their topic partition, and of these only those with a broker timestamp of at
-    most ``upto`` (all if it is None). A message that arrives late or with a
-    broker time seen before is therefore never missed. The run writes its bronze
-    messages, their typed changes, the merged history, each key's last applied
-    change and the offsets reached to folders of its own. It counts once its
-    offsets are written, so an interrupted run leaves nothing behind for others.
+    Lands the messages that no earlier run has landed, and of these only those
+    with a broker timestamp of at most ``upto`` (all if it is None). A message
+    that arrives late or was held back is therefore never missed. The run writes
+    its bronze messages, their typed changes, each key's last applied change and
+    the merged history to folders of its own. It counts once its history is
+    written, so an interrupted run leaves nothing behind for others.
     """
     w = Warehouse(spark, data_dir)
     runs = sorted((n for n in list_dirs(spark, root) if n.startswith("run-")
-                   and path_exists(spark, f"{root}/{n}/offsets/_SUCCESS")), key=lambda n: int(n.split("-")[1]))
+                   and path_exists(spark, f"{root}/{n}/history/_SUCCESS")), key=lambda n: int(n.split("-")[1]))
     prev = runs[-1] if runs else None
     k = int(prev.split("-")[1]) + 1 if prev else 0
     name = f"run-{k:06d}-{uuid.uuid4().hex[:8]}"
@@ -69,11 +73,7 @@ def history_run(spark: SparkSession, data_dir: str, spec: TableSpec, root: str,
     if upto is not None:
         bronze = bronze.where(F.col("kafka_timestamp") <= F.lit(upto).cast("timestamp"))
     if prev:
-        # One row per topic partition.
-        reached = spark.read.parquet(f"{root}/{prev}/offsets")
-        bronze = (bronze.join(F.broadcast(reached), ["topic", "partition"], "left")
-                  .where(F.col("reached").isNull() | (F.col("offset") > F.col("reached"))).drop("reached")
-                  .select(bronze.columns))
+        bronze = cdc.unlanded(bronze, spark.read.schema(bronze.schema).parquet(*(f"{root}/{n}/bronze" for n in runs)))
     write_table(bronze, f"{run}/bronze")
     landed = spark.read.schema(bronze.schema).parquet(f"{run}/bronze")
     # Typed changes of this run, bucketed by key: a later rebuild of a few keys
@@ -94,12 +94,8 @@ def history_run(spark: SparkSession, data_dir: str, spec: TableSpec, root: str,
         last = spark.read.parquet(f"{root}/{prev}/last_applied")
         h = scd2.merge(hist, last, new, every, spec, w.now, bucket_of=key_bucket)
         l_ = _merge_latest(last, new, spec)
-    write_table(h, f"{run}/history")
     write_table(l_, f"{run}/last_applied")
-    offsets = landed.select("topic", "partition", F.col("offset").alias("reached"))
-    if prev:
-        offsets = offsets.unionByName(reached)
-    write_table(offsets.groupBy("topic", "partition").agg(F.max("reached").alias("reached")), f"{run}/offsets")
+    write_table(h, f"{run}/history")
     return spark.read.parquet(f"{run}/history")
 
 

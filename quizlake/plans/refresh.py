@@ -96,3 +96,11 @@ run_dim_date = _publisher("dim_date")
 run_fact_student_test_attempt = _publisher("fact_student_test_attempt")
 run_fact_question_answer = _publisher("fact_question_answer")
 run_fact_session = _publisher("fact_session")
+
+
+def run_fact_attempt_versioned(spark: SparkSession, data_dir: str) -> DataFrame:
+    from quizlake.plans.history import dimension_history
+
+    w = Warehouse(spark, data_dir)
+    return publish(spark, "fact_attempt_versioned", gold.fact_attempt_versioned(
+        w.fact_attempt, w.table("tests", ["id", "teacher_id"]), dimension_history(w, STUDENTS), dimension_history(w, TEACHERS)))

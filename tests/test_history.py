@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quizlake.operators import cdc, scd2
 from quizlake.plans import history
+from quizlake.plans.warehouse import Warehouse
 from quizlake.schemas import STUDENTS, TEACHERS
 from tests.cases import c, d, messages, u
 from tests.helpers import spark_rows
@@ -94,7 +95,7 @@ def test_null_swap_is_a_change(spark):
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
 def test_incremental_runs_equal_one_full_run(spark, sf001, scale):
     data_dir = sf001.rsplit("/", 1)[0] + "/" + scale
-    full = history.run_scd2_dim_student(spark, data_dir)
+    full = history.dimension_history(Warehouse(spark, data_dir), STUDENTS)
     for runs in (2, 4):
         cuts = history.default_cuts(spark, data_dir, STUDENTS, runs)
         inc = history.run_scd2_incremental_students(spark, data_dir, cuts)
@@ -149,7 +150,7 @@ def test_hot_key_split_across_partitions_and_batches(spark):
 
 def test_scheduled_runs_resume_from_the_stored_cut(spark, sf001, tmp_path):
     data_dir = sf001.rsplit("/", 1)[0] + "/odd"
-    full = history.run_scd2_dim_student(spark, data_dir)
+    full = history.dimension_history(Warehouse(spark, data_dir), STUDENTS)
     cuts = history.default_cuts(spark, data_dir, STUDENTS, 3)
     root = str(tmp_path / "hist")
     history.history_run(spark, data_dir, STUDENTS, root, cuts[0])
