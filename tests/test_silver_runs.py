@@ -111,3 +111,17 @@ def test_versioned_attempts_are_published_whole(spark, sf001):
     attempts = Warehouse(spark, sf001).fact_attempt
     assert spark_rows(got.select("submission_id", "student_id", "test_id")) == spark_rows(attempts.select("submission_id", "student_id", "test_id"))
     assert got.where("student_surrogate_id is not null and teacher_surrogate_id is not null").count() > 0
+
+
+def test_reading_looks_into_no_folder_before_the_snapshot(spark, tmp_path, monkeypatch):
+    from quizlake.sources import batch_folders
+
+    root = str(tmp_path)
+    for batch in range(6):
+        write_batch(spark.range(batch, batch + 1), root, batch)
+    batch_folders.write_snapshot(spark.range(5), root, 4)
+    looked, listed = [], batch_folders.list_dirs
+    monkeypatch.setattr(batch_folders, "list_dirs", lambda s, path: looked.append(path) or listed(s, path))
+    assert sorted(r.id for r in read_batches(spark, root).collect()) == [0, 1, 2, 3, 4, 5]
+    assert len([path for path in looked if path != root]) == 2
+    assert sorted(r.id for r in read_batches(spark, root, upto=2).collect()) == [0, 1, 2]
