@@ -2,7 +2,8 @@
 
 Every window of the given length belongs to its anchor: the short string in it
 with the least hash. Equal windows have equal anchors, so windows meet at the
-task of their anchor and the corpus is never sorted as a whole. There, each
+task of their anchor and the corpus is never sorted as a whole. Windows of an
+anchor that very many texts hold are dealt anew by longer anchors. There, each
 shard of windows has a Burrows-Wheeler transform over blocks of bytes. The
 transforms are merged by refining how their rows interleave, one symbol of
 context at a time, without sorting the windows again. Rows that still agree after
@@ -15,6 +16,7 @@ import functools
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ ANCHOR = 32
 SYMBOL = 40
 #: Bytes of windows that are merged at once, unless one anchor has more.
 _TOGETHER = 2 << 20
+#: Runs of one anchor that are merged at once; if it has more, they are dealt by longer anchors.
+_CROWD = 4_096
 #: A longer text is searched in parts that overlap by a window.
 _PART = 1 << 23
 _BASE = 0x9E3779B97F4A7C15
@@ -74,17 +78,17 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(back[:n], ahead[width - 1:width - 1 + n])
 
 
-def anchored_runs(text: bytes, window: int) -> tuple[np.ndarray, ...]:
-    """Runs of neighbouring windows with one anchor: ``anchor``, ``content`` (hashes), ``start`` and ``stop`` of the window starts."""
+def anchored_runs(text: bytes, window: int, length: int = ANCHOR) -> tuple[np.ndarray, ...]:
+    """Runs of neighbouring windows with one anchor of ``length``: ``anchor``, ``content`` (hashes), ``start`` and ``stop`` of the window starts."""
     found = []
     for at in range(0, max(1, len(text) - window + 1), _PART):
         data = np.frombuffer(text, np.uint8)[at:at + _PART + window - 1]
         if len(data) < window:
             continue
         hashes = Hashes(data)
-        grams = hashes.all(ANCHOR)
+        grams = hashes.all(length)
         place = np.uint64((1 << 24) - 1)
-        least = sliding_least(grams & ~place | np.arange(len(grams), dtype=np.uint64), window - ANCHOR + 1) & place
+        least = sliding_least(grams & ~place | np.arange(len(grams), dtype=np.uint64), window - length + 1) & place
         start = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1])
         stop = np.append(start[1:], len(least))
         found.append((grams[least[start].astype(np.int64)].view(np.int64),
@@ -160,45 +164,62 @@ def groups(batches, column: str):
         yield pa.Table.from_batches(waiting)
 
 
-def _sift(batches):
-    """Drop runs without a partner and settle those with a copy. ``weight``: 0 repeated as a whole, 1 open, 2 open for others to match."""
+def _sift(batches, crowd: int):
+    """Drop runs without a partner and settle those with a copy.
+
+    ``weight``: 0 repeated as a whole, 1 open, 2 open for others to match.
+    ``crowded``: the anchor has more than ``crowd`` open runs.
+    """
     for table in groups(batches, "anchor"):
-        anchor, content = (table.column(c).to_numpy() for c in ("anchor", "content"))
+        anchor, content, weight = (table.column(c).to_numpy() for c in ("anchor", "content", "weight"))
         new_anchor = np.concatenate([[True], anchor[1:] != anchor[:-1]])
         new_content = new_anchor | np.concatenate([[True], content[1:] != content[:-1]])
         a, c = np.cumsum(new_anchor) - 1, np.cumsum(new_content) - 1
-        copies, contents = np.bincount(c)[c], np.bincount(a[new_content])[a]
-        settled = np.flatnonzero(copies > 1)
+        copies, contents = np.bincount(c, weight)[c], np.bincount(a[new_content])[a]
+        settled = np.flatnonzero((copies > 1) & (weight == 1))
         witness = np.flatnonzero((copies > 1) & new_content & (contents > 1))
         open_ = np.flatnonzero((copies == 1) & (contents > 1))
         rows = np.concatenate([settled, witness, open_])
         weight = np.repeat(np.array([0, 2, 1], np.int32), [len(settled), len(witness), len(open_)])
-        yield from table.select(["anchor", "doc", "start", "stop"]).take(pa.array(rows)).append_column("weight", pa.array(weight)).combine_chunks().to_batches()
+        crowded = (weight > 0) & (contents[rows] > crowd)
+        yield from (table.select(["anchor", "doc", "at", "start", "stop"]).take(pa.array(rows)).append_column("weight", pa.array(weight))
+                    .append_column("crowded", pa.array(crowded)).combine_chunks().to_batches())
 
 
-def repeated_ranges(texts: DataFrame, window: int) -> DataFrame:
+def repeated_ranges(texts: DataFrame, window: int, crowd: int = _CROWD) -> DataFrame:
     """``doc``, ``start`` and ``stop`` of the starts of windows that occur elsewhere too; ``texts`` has ``doc`` and ``text``."""
+    parts = texts.select("doc", F.lit(0).cast("long").alias("at"), F.lit(1).alias("weight"), "text")
+    # An anchor as long as the window leaves only equal windows together, so the last step has no crowds.
+    return _ranges(parts, window, [ANCHOR, window - 20, window], crowd)
+
+
+def _ranges(texts: DataFrame, window: int, lengths: list[int], crowd: int) -> DataFrame:
+    """Ranges of repeated windows in parts of documents that begin ``at`` a byte; a part of weight 2 is only there for others to match."""
     def run(batches):
         for batch in batches:
-            parts = [anchored_runs(text, window) for text in batch.column("text").to_pylist()]
-            doc = np.repeat(batch.column("doc").to_numpy(), [len(p[0]) for p in parts])
-            yield pa.record_batch([pa.array(doc), *(pa.array(np.concatenate([np.empty(0, np.int64), *x])) for x in zip(*parts))] if parts else [pa.array([], pa.int64())] * 5,
-                                  ["doc", "anchor", "content", "start", "stop"])
-
-    runs = texts.mapInArrow(run, "doc long, anchor long, content long, start long, stop long")
-    sifted = stored(runs.repartition("anchor").sortWithinPartitions("anchor", "content", "doc", "start")
-                    .mapInArrow(_sift, "anchor long, doc long, start long, stop long, weight int"), "anchored-runs")
+            parts = [anchored_runs(text, window, lengths[0]) for text in batch.column("text").to_pylist()]
+            row = np.repeat(np.arange(len(parts)), [len(p[0]) for p in parts])
+            runs = [np.concatenate([np.empty(0, np.int64), *x]) for x in zip(*parts)] or [np.empty(0, np.int64)] * 4
+            yield pa.record_batch([*(batch.column(c).take(pa.array(row)) for c in ("doc", "at", "weight")), *map(pa.array, runs)],
+                                  ["doc", "at", "weight", "anchor", "content", "start", "stop"])
+
+    runs = texts.mapInArrow(run, "doc long, at long, weight int, anchor long, content long, start long, stop long")
+    sifted = stored(runs.repartition("anchor").sortWithinPartitions("anchor", "content", "doc", "at", "start")
+                    .mapInArrow(lambda batches: _sift(batches, crowd), "anchor long, doc long, at long, start long, stop long, weight int, crowded boolean"),
+                    "anchored-runs")
+    settled = sifted.filter("weight = 0").select("doc", (F.col("at") + F.col("start")).alias("start"), (F.col("at") + F.col("stop")).alias("stop"))
+    if len(lengths) == 1:
+        return settled
 
     def compare(batches):
-        waiting, size = [], 0
         for table in groups(batches, "anchor"):
-            waiting.append(table)
-            size += table.nbytes
-            if size > _TOGETHER:
-                yield from ranges(pa.concat_tables(waiting))
-                waiting, size = [], 0
-        if waiting:
-            yield from ranges(pa.concat_tables(waiting))
+            anchor = table.column("anchor").to_numpy()
+            ends = np.append(np.flatnonzero(anchor[1:] != anchor[:-1]) + 1, len(anchor))
+            size, at = np.cumsum(pc.binary_length(table.column("part")).to_numpy())[ends - 1], 0
+            while at < len(ends):  # at least one anchor, and more while they are small
+                first, before = (ends[at - 1], size[at - 1]) if at else (0, 0)
+                at = max(at + 1, int(np.searchsorted(size, before + _TOGETHER, "right")))
+                yield from ranges(table.slice(first, ends[at - 1] - first))
 
     def ranges(table: pa.Table):
         doc, start, weight = (table.column(c).to_numpy() for c in ("doc", "start", "weight"))
@@ -210,11 +231,18 @@ def repeated_ranges(texts: DataFrame, window: int) -> DataFrame:
         found = np.array(found, np.int64).reshape(-1, 3)
         yield pa.record_batch([pa.array(x) for x in found.T], ["doc", "start", "stop"])
 
-    open_ = sifted.filter("weight > 0").withColumnRenamed("doc", "_doc")
-    parts = (open_.join(texts, F.col("_doc") == F.col("doc"))
-             .select("anchor", "doc", "start", "weight", F.expr(f"substring(text, int(start + 1), int(stop - start + {window - 1}))").alias("part")))
-    merged = parts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, "doc long, start long, stop long")
-    return sifted.filter("weight = 0").select("doc", "start", "stop").unionByName(merged)
+    open_ = sifted.filter("weight > 0").select("anchor", F.col("doc").alias("_doc"), F.col("at").alias("_at"), "start", "stop", F.col("weight").alias("_weight"), "crowded")
+    # Repeated rows share their key; one of them is enough to read a run from.
+    parts = (open_.join(texts.dropDuplicates(["doc", "at"]), (F.col("_doc") == F.col("doc")) & (F.col("_at") == F.col("at")))
+             .select("anchor", "doc", (F.col("at") + F.col("start")).alias("start"), F.col("_weight").alias("weight"), "crowded",
+                     F.expr(f"substring(text, int(start + 1), int(stop - start + {window - 1}))").alias("part")))
+    found = settled
+    if not sifted.filter("crowded").isEmpty():
+        parts = stored(parts, "open-runs")
+        crowded = parts.filter("crowded").select("doc", F.col("start").alias("at"), "weight", F.col("part").alias("text"))
+        found = found.unionByName(_ranges(crowded, window, lengths[1:], crowd))
+    return found.unionByName(parts.filter("not crowded").drop("crowded").repartition("anchor").sortWithinPartitions("anchor")
+                             .mapInArrow(compare, "doc long, start long, stop long"))
 
 
 def text_key(id_col: str, text_col: str) -> Column:

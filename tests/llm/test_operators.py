@@ -57,6 +57,28 @@ def test_repeated_strings(docs, nothing):
     assert suffix_dedup.drop_repeats(nothing).count() == 0
 
 
+def test_strings_around_a_frequent_phrase(spark, monkeypatch):
+    # Made-up texts: one phrase in many surroundings, some of them shared, and a row that is there many times.
+    phrase = (" ".join(words(3, 60)).encode()[:230]).decode(errors="ignore")
+    rows = [(i, f"{' '.join(words(100 + i % 35, 60))}{phrase[i % 3 * 60:]}{' '.join(words(200 + i, 60))}", "x") for i in range(40)]
+    rows += [(50, f"{phrase} {' '.join(words(300, 60))}", "x")] * 30
+    texts, largest = [r[1].encode() for r in rows], 8
+    seen = collections.Counter(t[i:i + 200] for t in texts for i in range(len(t) - 199))
+    want = sorted((r[0], i) for r, t in {r[0]: (r, r[1].encode()) for r in rows}.values() for i in range(len(t) - 199) if seen[t[i:i + 200]] > 1)
+
+    merge = suffix_dedup.repeated_windows
+
+    def bounded(parts, weights, window):
+        assert len(parts) <= largest
+        return merge(parts, weights, window)
+
+    monkeypatch.setattr(suffix_dedup, "repeated_windows", bounded)
+    monkeypatch.setattr(suffix_dedup, "_TOGETHER", 0)  # one anchor at a time
+    docs = spark.createDataFrame(rows, SCHEMA).selectExpr("doc_id as doc", "cast(text as binary) as text")
+    found = suffix_dedup.repeated_ranges(docs, 200, crowd=largest).collect()
+    assert sorted({(r.doc, i) for r in found for i in range(r.start, r.stop)}) == want
+
+
 def test_common_lines(spark, nothing):
     line = "A line of more than forty code points, ééé."
     rows = [(i, f"{i}\n {line.replace('A', 'a')} \nend", "x") for i in range(6)] + [(9, None, "x"), (10, f"{line}\n{line}", "x")]
