@@ -13,6 +13,7 @@ import html
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,15 +22,17 @@ from pyspark.sql import functions as F
 from quizlake.llm.common import fresh
 from quizlake.llm.labelled_pages import PAGES
 
-#: Elements whose content is no text of the page.
-_SILENT = "script|style|noscript|template|head|title|svg|math|iframe|object|textarea|select|button|canvas|audio|video"
+#: Elements whose content is no markup and no text of the page; without an end tag it runs to the page's end.
+_RAW = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>|\Z", re.I) for tag in ("script", "style", "title", "iframe", "textarea")}
+#: Other elements whose content is no text of the page; without an end tag it runs to the next block element's tag.
+_SILENT = frozenset("noscript template svg annotation annotation-xml object select button canvas audio video".split())
 _BLOCKS = frozenset("""html body address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer form
     h1 h2 h3 h4 h5 h6 header hgroup li main menu nav ol p pre section summary table tbody td tfoot th thead tr caption ul""".split())
 #: Elements that end an open element of their kind, up to the nearest of the containers.
 _ENDS = {"p": ({"p"}, _BLOCKS - {"p"}), "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
          "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_SILENT})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*+>"
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>"
     r"""|<(/?)([a-z][^\s/>]*+)((?:[^>"']*+(?:"[^"]*+"|'[^']*+'))*+[^>"']*+|[^>]*+)>""", re.I | re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
@@ -46,6 +49,38 @@ class Node:
         return [f"<{self.tag}>", *names, "linked" if 2 * self.linked > self.chars else "plain"] if self.chars else [f"<{self.tag}>", *names]
 
 
+def is_empty(attributes: str) -> bool:
+    """Whether a tag closes itself; a slash right after an unquoted value belongs to the value."""
+    return attributes.endswith("/") and (len(attributes) == 1 or attributes[-2] in "\"' \t\r\n\f")
+
+
+def tokens(page: str) -> Iterator[tuple[str, str, str, int, int]]:
+    """Tags and comments in page order: the slash of an end tag, name, attributes, start and end. What a silent element holds belongs to its tag."""
+    found, at, ends, open_ = [], 0, {}, {tag: [] for tag in _SILENT}
+    while token := _TOKEN.search(page, at):
+        at, slash, tag, attributes = token.end(), token[1], (token[2] or "").lower(), token[3] or ""
+        opens = not slash and not is_empty(attributes)
+        if tag in _RAW and opens:
+            at = _RAW[tag].search(page, at).end()
+        elif tag in _SILENT and opens:
+            open_[tag].append(len(found))
+        elif tag in _SILENT and slash and open_[tag]:
+            ends[open_[tag].pop()] = len(found)
+        found.append((slash, tag, attributes, token.start(), at))
+    unclosed, i = {i for places in open_.values() for i in places}, 0
+    while i < len(found):
+        slash, tag, attributes, start, end = found[i]
+        if i in ends:
+            i = ends[i]
+            end = found[i][4]
+        elif i in unclosed:
+            while i + 1 < len(found) and found[i + 1][1] not in _BLOCKS:
+                i += 1
+            end = found[i + 1][3] if i + 1 < len(found) else len(page)
+        yield slash, tag, attributes, start, end
+        i += 1
+
+
 def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
     """Block elements in page order, parents first, and the text blocks with their element."""
     nodes, blocks, stack, text, at, in_link = [Node("html", -1, "")], [], [0], [], 0, False
@@ -64,16 +99,16 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
                 nodes[stack[-1]].chars += len(joined)
                 blocks.append((stack[-1], joined))
 
-    for token in _TOKEN.finditer(page):
-        add(page[at:token.start()])
-        at, tag = token.end(), (token[3] or "").lower()
+    for slash, tag, attributes, start, end in tokens(page):
+        add(page[at:start])
+        at = end
         if tag == "a":
-            in_link = not token[2]
+            in_link = not slash
         elif tag == "br":
             text.append(" ")
         elif tag in _BLOCKS:
             close()
-            if token[2]:
+            if slash:
                 for depth in range(len(stack) - 1, 0, -1):
                     if nodes[stack[depth]].tag == tag:
                         del stack[depth:]
@@ -86,7 +121,7 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
                     break
                 if nodes[stack[depth]].tag in containers:
                     break
-            nodes.append(Node(tag, stack[-1], token[4]))
+            nodes.append(Node(tag, stack[-1], attributes))
             stack.append(len(nodes) - 1)
     add(page[at:])
     close()

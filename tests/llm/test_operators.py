@@ -202,6 +202,19 @@ def test_main_text(spark):
     assert got[1] == "Tea & cake\nWarm the pot first.\nPour." and got[2] == got[3] == ""
 
 
+@pytest.mark.parametrize("before, inside", [
+    ("<head><title>Tea</title><meta charset='utf-8'><body>", ""),  # </head> can be left out
+    ("<head><title/><script src='x.js'/></head><body>", "<svg class='icon'/>"),
+    ("<body>", "<svg><path d='M0'>"),
+    ("<body>", "<svg><svg/><svg><text>no</text></svg><text>no</text></svg><button><b>no</b></button>"),
+    ("<body>", "<style>p > a {}</style><script>'<svg>'</script>")])
+def test_text_after_silent_elements(before, inside):
+    # Made-up pages.
+    page = f"<html>{before}<article><h1>Tea</h1><p>Warm the pot.{inside}</p><p>Pour <math><mi>x</mi><mo>+</mo><mn>1</mn><annotation>x + 1</annotation></math> cups.</p></article><svg></svg>"
+    assert [text for _, text in main_text.parse(page)[1]][-3:] == ["Tea", "Warm the pot.", "Pour x+1 cups."]
+    assert main_text.main_text(page, main_text.Model(main_text.PAGES)) == "Tea\nWarm the pot.\nPour x+1 cups."
+
+
 def test_preferences(spark):
     # Made-up chats.
     start = [(0, "user", "Hi"), (1, "assistant", "Hello"), (2, "user", "2 + 2?")]
