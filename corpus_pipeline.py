@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quizlake.llm import jaccard_join, line_dedup, packing, quality, suffix_dedup
-from quizlake.llm.common import documents, stored
+from quizlake.llm.common import documents, fresh, stored
 from quizlake.llm.jobs import good_labels
 from quizlake.llm.vocabulary import rank_file
 
@@ -28,9 +28,16 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group that is at least 80 % alike in five-word shingles."""
-    groups = jaccard_join.near_groups(docs).filter("id <> component").select(F.col("id").alias("_copy")).distinct()
-    return docs.join(groups, F.col("doc_id") == F.col("_copy"), "left_anti")
+    """Keep one row of each group that is at least 80 % alike in five-word shingles, that of the least id.
+
+    Repeated rows and rows without an id are members like any other.
+    """
+    row = fresh(docs, "_row")
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-rows")  # written, so that the numbers stay
+    groups = jaccard_join.near_groups(rows, id_col=row).select("id", "component")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row)).alias("first")
+    kept = rows.select(row, "doc_id").join(groups, F.col(row) == F.col("id")).groupBy("component").agg(first).select(F.col(f"first.{row}").alias("_kept"))
+    return rows.join(kept, F.col(row) == F.col("_kept"), "left_semi").drop(row)
 
 
 def drop_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

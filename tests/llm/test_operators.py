@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from quizlake.llm import (byte_bpe, components, cover_tree, jaccard_join, line_dedup, main_text, packing,
                           phrase_fingerprint, preferences, quality, suffix_dedup, vocabulary)
 
@@ -145,6 +146,17 @@ def test_jaccard_groups(docs, nothing, n, percent):
     assert jaccard_join.near_groups(nothing, n, percent).count() == 0
 
 
+def test_one_of_several_equal_rows_stays_whole(spark):
+    # Made-up texts: repeated rows, copies without an id, and a near copy of a row without one.
+    a, b, c, d = (" ".join(words(seed, 80)) for seed in range(400, 404))
+    rows = [(1, a), (1, a), (None, b), (None, b), (7, c), (5, c), (None, c), (None, d), (9, f"{d} x"), (10, None), (None, None)]
+    docs = spark.createDataFrame([(*r, len(r[1] or "")) for r in rows], "doc_id long, text string, n_chars long").repartition(3)
+    near = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    got = corpus_pipeline.drop_repeated_strings(spark, near, "").collect()
+    assert near.columns == docs.columns
+    assert collections.Counter((r.doc_id, r.text or "") for r in got) == collections.Counter([(1, a), (None, b), (5, c), (9, f"{d} x"), (10, ""), (None, "")])
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (101, 101)], "a long, b long")
     got = {r.id: r.component for r in components.connected_components(edges).collect()}
