@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from quizlake.llm import byte_bpe, cover_tree, jaccard_join, line_dedup, main_text, packing, phrase_fingerprint, quality, suffix_dedup
+from quizlake.llm import byte_bpe, cover_tree, jaccard_join, line_dedup, main_text, packing, phrase_fingerprint, quality, suffix_dedup, token_alignment, url_filter
 from quizlake.llm.common import documents
 from quizlake.llm.vocabulary import rank_file
 
@@ -80,3 +80,26 @@ def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page and its length in code points."""
     pages = main_text.extract(documents(spark, data_dir, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+#: Domains and starts of paths that the crawl takes or leaves.
+SITE_RULES = [
+    ("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"), ("net", "/fr/", "block"),
+]
+
+
+def judge_pages(pages: DataFrame, redirects: DataFrame) -> DataFrame:
+    """Allow or block every page by :data:`SITE_RULES`, also under its other addresses.
+
+    These are named by ``redirects`` and by the links that pages declare.
+    """
+    rules = pages.sparkSession.range(1).select(F.inline(F.array(*(
+        F.struct(F.lit(host).alias("host"), F.lit(path).alias("path"), F.lit(verdict).alias("verdict")) for host, path, verdict in SITE_RULES))))
+    links = url_filter.declared_links(pages).unionByName(redirects.select("source", "target"))
+    return url_filter.judge(pages.select("page_id", "url"), rules, links).select("page_id", "filter.*")
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align the tokens of a byte-level and a sentence-piece tokenizer in every document."""
+    return token_alignment.align(documents(spark, data_dir), rank_file("byte_bpe_50k.tiktoken"), rank_file("piece_bpe_32k.model"))
