@@ -30,7 +30,7 @@ from quizlake.llm.common import stored, utf8
 from quizlake.llm.vocabulary import encoding, token_bytes
 
 #: Bytes of text in a block, unless one text has more.
-BLOCK = 6 << 20
+BLOCK = 3 << 20
 #: Ends merged in one piece, and links listed at once.
 PIECE, LINKS = 1 << 18, 1 << 20
 #: Bits of an id in a key of document, first id and second id.
@@ -155,10 +155,11 @@ def _names(size: int, inner: str, last: str) -> list[bytes]:
     return [f"{i}{inner}".encode() for i in range(size)] + [f"{i}{last}".encode() for i in range(size)]
 
 
-def digests(a: np.ndarray, b: np.ndarray, group_a: np.ndarray, group_b: np.ndarray, ends: np.ndarray) -> list[str]:
-    """SHA-256 of each text's groups, written as ``a1,a2|b1;a3|b2,b3``; ``ends`` counts the tokens of both sides up to each text's end."""
-    size = 1 << _BITS - 3
-    size = max(size, int(max(a.max(initial=0), b.max(initial=0))) + 1)
+def digests(a: np.ndarray, b: np.ndarray, group_a: np.ndarray, group_b: np.ndarray, ends: np.ndarray, size: int) -> list[str]:
+    """SHA-256 of each text's groups, written as ``a1,a2|b1;a3|b2,b3``.
+
+    ``ends`` counts the tokens of both sides up to each text's end; all ids are below ``size``.
+    """
     names = _names(size, ",", "|") + _names(size, ",", ";")
     last_a, last_b = np.append(group_a[1:] != group_a[:-1], True)[:len(a)], np.append(group_b[1:] != group_b[:-1], True)[:len(b)]
     codes = np.empty(len(a) + len(b), np.int64)
@@ -189,6 +190,7 @@ def align_block(texts: list[str], ranks_path: str, model_path: str) -> dict:
     """
     (a, end_a, n_a), (b, end_b, n_b) = tokenise(texts, ranks_path, model_path)
     group_a, group_b = group_numbers(end_a, end_b)
+    size = max(len(token_bytes(ranks_path)), len(pieces_model(model_path)[1]))
     text_of = np.repeat(np.arange(len(texts)), n_a)
     last = np.cumsum(n_a)
     closed = np.where(last > 0, group_a[last - 1] + 1, 0) if len(a) else last
@@ -196,7 +198,7 @@ def align_block(texts: list[str], ranks_path: str, model_path: str) -> dict:
     pairs, place = np.unique(keys & (1 << 2 * _BITS) - 1, return_inverse=True)
     holder = keys >> 2 * _BITS
     return {"n_a": n_a, "n_b": n_b, "n_groups": np.diff(closed, prepend=0), "n_links": np.bincount(holder, times, len(texts)).astype(np.int64),
-            "groups_sha256": digests(a, b, group_a, group_b, last + np.cumsum(n_b)), "n_pairs": np.bincount(holder, minlength=len(texts)),
+            "groups_sha256": digests(a, b, group_a, group_b, last + np.cumsum(n_b), size), "n_pairs": np.bincount(holder, minlength=len(texts)),
             "keys": pairs, "held": np.bincount(place, minlength=len(pairs)), "places": _pack(place), "times": _pack(times)}
 
 
