@@ -6,27 +6,18 @@ one the environment variable TOKENIZER_DIR names.
 
 from __future__ import annotations
 
-import zlib
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from quizlake.llm import byte_bpe, cover_tree, jaccard_join, line_dedup, main_text, packing, phrase_fingerprint, quality, suffix_dedup, token_alignment, url_filter
 from quizlake.llm.common import documents
 from quizlake.llm.vocabulary import rank_file
 
 
-@F.arrow_udf(LongType())
-def crc32(data: pa.Array) -> pa.Array:
-    return pa.array([zlib.crc32(x) for x in data.to_pylist()], pa.int64())
-
-
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens; one row per piece with a checksum of its ids."""
     pieces = packing.pack(documents(spark, data_dir), rank_file("byte_bpe_50k.tiktoken"))
-    return pieces.select("doc_id", "start", "length", crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:

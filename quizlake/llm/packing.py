@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -82,7 +83,7 @@ def fill(lengths: list[int], room: int) -> list[list[tuple[int, int, int]]]:
     return full
 
 
-def pack(docs: DataFrame, ranks_path: str, end_id: int = 1, length: int = 2048, docs_per_group: int = 2048,
+def pack(docs: DataFrame, ranks_path: str, end_id: int = 1, length: int = 2048, group_bytes: int = 4 << 20,
          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Tokenise each text, end it with ``end_id`` and pack all ids into sequences.
 
@@ -93,34 +94,42 @@ def pack(docs: DataFrame, ranks_path: str, end_id: int = 1, length: int = 2048,
     whose lengths are powers of two. Null and empty texts have the end id only;
     rows that share an id are packed on their own; an empty table gives no rows.
     A long document is cut into pieces of at most ``length``, which are dealt to
-    groups one by one, so no group grows with a document.
+    groups one by one. There are as many groups as the texts have ``group_bytes``,
+    so no group grows with a document or with the table.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
-    groups = max(1, docs.count() // docs_per_group)
+    # Each row weighs something, however short its text is.
+    volume = docs.agg(F.sum(F.length(utf8(text_col)) + F.lit(256).cast("long"))).first()[0]
+    groups = max(1, (volume or 0) // group_bytes)
 
     def tokenise(batches):
         for batch in batches:
-            rows = []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = np.append(encode(ranks_path, text), np.uint32(end_id)).astype("<u4")
-                rows += [(doc, start, ids[start:start + length].tobytes(), len(ids)) for start in range(0, len(ids), length)]
-            doc, start, ids, total = zip(*rows) if rows else ((),) * 4
-            yield pa.record_batch([pa.array(doc, batch.schema.field(0).type), pa.array(start, pa.int64()),
-                                   pa.array(ids, pa.binary()), pa.array(total, pa.int64())], ["doc_id", "start", "ids", "doc_tokens"])
+            for at in range(0, len(batch), 1024):
+                part, ids, rows = batch.slice(at, 1024), [], []
+                for row, text in enumerate(part.column(1).to_pylist()):
+                    found = np.append(encode(ranks_path, text), np.uint32(end_id)).astype("<u4")
+                    ids += [found[start:start + length].tobytes() for start in range(0, len(found), length)]
+                    rows += [(row, start, len(found)) for start in range(0, len(found), length)]
+                row, start, total = np.array(rows, np.int64).reshape(-1, 3).T
+                yield pa.record_batch([part.column(0).take(pa.array(row)), pa.array(start), pa.array(ids, pa.binary()), pa.array(total)],
+                                      ["doc_id", "start", "ids", "doc_tokens"])
 
     def pack_group(table: pa.Table) -> pa.Table:
         table = table.sort_by([("doc_id", "ascending"), ("start", "ascending"), ("doc_tokens", "ascending")])
-        group = table.column("part")[0].as_py()
-        doc, start, ids, total = (table.column(c).to_pylist() for c in ("doc_id", "start", "ids", "doc_tokens"))
-        rows = []
-        for number, parts in enumerate(fill([len(x) // 4 for x in ids], length)):
-            offset = 0
-            for i, skip, n in parts:
-                rows.append((doc[i], start[i] + skip, n, ids[i][4 * skip:4 * (skip + n)], total[i], (group << 32) + number, offset))
-                offset += n
-        types = [table.schema.field("doc_id").type, pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
-        names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
-        return pa.table([pa.array(values, kind) for values, kind in zip(zip(*rows), types)], names)
+        lengths = pc.binary_length(table.column("ids")).to_numpy() // 4
+        parts = [(i, skip, n, number) for number, sequence in enumerate(fill(lengths.tolist(), length)) for i, skip, n in sequence]
+        i, skip, n, number = np.array(parts, np.int64).reshape(-1, 4).T
+        ends = np.cumsum(n)
+        first = np.concatenate([[True], number[1:] != number[:-1]])
+        offset = ends - n - np.repeat((ends - n)[first], np.diff(np.append(np.flatnonzero(first), len(n))))
+        # The ids are copied from one buffer to another, without an object for each piece.
+        ids = np.frombuffer(b"".join(x.as_buffer() for x in table.column("ids")), "<u4")
+        source = np.repeat((np.cumsum(lengths) - lengths)[i] + skip - (ends - n), n) + np.arange(len(ids))
+        cut = pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(np.append(0, 4 * ends).astype("<i4")), pa.py_buffer(ids[source])])
+        taken = table.select(["doc_id", "start", "doc_tokens", "part"]).take(pa.array(i))
+        start, group = taken.column("start").to_numpy() + skip, taken.column("part").to_numpy()
+        return pa.table([taken.column("doc_id"), pa.array(start), pa.array(n), cut, taken.column("doc_tokens"), pa.array((group << 32) + number), pa.array(offset)],
+                        ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
     pieces = (docs.select(F.col(id_col).alias("doc_id"), utf8(text_col).alias("text"))
               .mapInArrow(tokenise, f"doc_id {id_type}, start long, ids binary, doc_tokens long")

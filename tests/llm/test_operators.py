@@ -114,7 +114,7 @@ def test_ids_equal_the_tokenizers_library():
 
 def test_packing(docs, nothing):
     path = vocabulary.rank_file(RANKS)
-    pieces = packing.pack(docs, path, length=64, docs_per_group=10).toPandas()
+    pieces = packing.pack(docs, path, length=64, group_bytes=20_000).toPandas()
     for doc, text, _ in corpus():
         own = pieces[pieces.doc_id == doc].sort_values("start")
         want = vocabulary.encode(path, (text or "").encode()).tolist() + [1]
