@@ -32,12 +32,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Repeated rows and rows without an id are members like any other.
     """
-    row = fresh(docs, "_row")
-    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-rows")  # written, so that the numbers stay
-    groups = jaccard_join.near_groups(rows, id_col=row).select("id", "component")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row)).alias("first")
-    kept = rows.select(row, "doc_id").join(groups, F.col(row) == F.col("id")).groupBy("component").agg(first).select(F.col(f"first.{row}").alias("_kept"))
-    return rows.join(kept, F.col(row) == F.col("_kept"), "left_semi").drop(row)
+    key = fresh(docs, "_key")
+    rows = docs.withColumn(key, suffix_dedup.text_key("doc_id", "text"))  # one key for repeated rows
+    groups = jaccard_join.near_groups(rows, id_col=key).select("id", "component")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", key)).alias("first")
+    kept = rows.select(key, "doc_id").join(groups, F.col(key) == F.col("id")).groupBy("component").agg(first).select(F.col(f"first.{key}").alias("_kept"))
+    return rows.join(kept, F.col(key) == F.col("_kept"), "left_semi").dropDuplicates([key]).drop(key)
 
 
 def drop_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
