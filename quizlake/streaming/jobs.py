@@ -52,45 +52,34 @@ def run_stream_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def state_stream(spark: SparkSession, source: str, spec: TableSpec, root: str, trigger: str | None = None,
-                 max_files_per_trigger: int | None = None, with_extra: bool = False,
-                 on_batch_written: Callable[[int], None] | None = None) -> StreamingQuery:
-    bronze = cdc.bronze_ingest(message_stream(spark, source, max_files_per_trigger))
-    return p.start_state(spark, bronze, spec, f"{root}/state/{spec.name}", f"{root}/quarantine/{spec.name}",
-                         f"{root}/checkpoints/state/{spec.name}", trigger, with_extra, on_batch_written)
+def state_stream(spark: SparkSession, source: str, spec: TableSpec, checkpoint: str, trigger: str | None = None,
+                 max_files_per_trigger: int | None = None) -> StreamingQuery:
+    return p.start_state(cdc.bronze_ingest(message_stream(spark, source, max_files_per_trigger)), spec, checkpoint, trigger)
 
 
 def run_stream_silver_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = run_dir(spark, "stream_silver")
-    _finish(state_stream(spark, table_path(data_dir, SUBMISSIONS.source_table), SUBMISSIONS, root))
-    return p.current_state(spark, f"{root}/state/{SUBMISSIONS.name}", SUBMISSIONS)
-
-
-def schema_evolution_state(spark: SparkSession, source: str, root: str,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Submission state that also carries ``client_version``: batches written
-    before the field existed simply lack the column and read it as null; they
-    are never rewritten."""
-    _finish(state_stream(spark, source, SUBMISSIONS, root, None, max_files_per_trigger, with_extra=True))
-    return p.current_state(spark, f"{root}/state/{SUBMISSIONS.name}", SUBMISSIONS, with_extra=True)
+    checkpoint = run_dir(spark, "stream_silver")
+    _finish(state_stream(spark, table_path(data_dir, SUBMISSIONS.source_table), SUBMISSIONS, checkpoint))
+    return p.current_state(spark, checkpoint, SUBMISSIONS)
 
 
 def run_dq_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return schema_evolution_state(spark, table_path(data_dir, SUBMISSIONS.source_table),
-                                  run_dir(spark, "schema_evolution"))
+    """Submission state with ``client_version``, which the messages gained at some point."""
+    checkpoint = run_dir(spark, "schema_evolution")
+    _finish(state_stream(spark, table_path(data_dir, SUBMISSIONS.source_table), SUBMISSIONS, checkpoint))
+    return p.current_state(spark, checkpoint, SUBMISSIONS, with_extra=True)
 
 
 def restart_run(spark: SparkSession, landing: str, root: str, stop_after: int = 2,
-                fail_after_batch: int | None = 1) -> DataFrame:
+                on_batch: Callable[[DataFrame, int], None] | None = None) -> DataFrame:
     """Bronze and state streams over a landing folder, interrupted and resumed.
 
-    First run: bronze is stopped once ``stop_after`` micro-batches completed;
-    the state stream fails right after writing batch ``fail_after_batch`` and
-    before its checkpoint commit. Both restart from their checkpoints and
-    finish; the replayed batch rewrites its own folder with identical rows.
+    Bronze is stopped once ``stop_after`` micro-batches completed, then restarted.
+    If ``on_batch`` makes the state stream fail, it is restarted once without it.
+    Both go on from their checkpoints, so the result is that of an uninterrupted run.
     """
     spec = SUBMISSIONS
-    bronze_path = f"{root}/bronze/{spec.name}"
+    bronze_path, checkpoint = f"{root}/bronze/{spec.name}", f"{root}/checkpoints/state/{spec.name}"
     bck = f"{root}/checkpoints/bronze/{spec.name}"
     q = p.start_bronze(spark, landing, bronze_path, bck, "1 second", max_files_per_trigger=1)
     deadline = time.time() + 300
@@ -103,26 +92,16 @@ def restart_run(spark: SparkSession, landing: str, root: str, stop_after: int =
     q.stop()
     _finish(p.start_bronze(spark, landing, bronze_path, bck, None, max_files_per_trigger=1))
 
-    failed = {"done": False}
-
-    def crash_once(batch_id: int) -> None:
-        if fail_after_batch is not None and batch_id == fail_after_batch and not failed["done"]:
-            failed["done"] = True
-            raise RuntimeError("simulated loss between the batch write and its commit")
-
     def start(hook):
-        return p.start_state(spark, p.bronze_stream(spark, bronze_path, max_files_per_trigger=1), spec,
-                             f"{root}/state/{spec.name}", f"{root}/quarantine/{spec.name}",
-                             f"{root}/checkpoints/state/{spec.name}", None, on_batch_written=hook)
+        return p.start_state(p.bronze_stream(spark, bronze_path, max_files_per_trigger=1), spec, checkpoint, None, hook)
 
-    first = start(crash_once)
     try:
-        first.awaitTermination()
+        start(on_batch).awaitTermination()
     except StreamingQueryException:
-        if not failed["done"]:
+        if on_batch is None:
             raise
     _finish(start(None))
-    return p.current_state(spark, f"{root}/state/{spec.name}", spec)
+    return p.current_state(spark, checkpoint, spec)
 
 
 def incremental_gold(spark: SparkSession, source: str, sessions: DataFrame, root: str,

@@ -44,7 +44,7 @@ def start_bronze(spark: SparkSession, source: str, target: str, checkpoint: str,
     return _trigger(w, trigger).start()
 
 
-# ------------------------------------------------------------------ current state
+# ------------------------------------------------------------------ state of batch refreshes
 
 def state_rows(spark: SparkSession, state_root: str) -> DataFrame | None:
     """Stored reduced changes (deletes and order kept), resolved per key."""
@@ -55,15 +55,6 @@ def resolve_state(rows: DataFrame, spec: TableSpec, with_extra: bool = False) ->
     return cdc.reduce_latest(rows, spec, with_extra, extra_cols=("silver_processed_at",))
 
 
-def current_state(spark: SparkSession, state_root: str, spec: TableSpec, with_extra: bool = False) -> DataFrame:
-    """The public state: resolved, deletes removed, order columns hidden."""
-    rows = state_rows(spark, state_root)
-    if rows is None:
-        raise RuntimeError(f"no committed state under {state_root}")
-    latest = resolve_state(rows, spec, with_extra)
-    return cdc.state_view(latest, spec, F.col("silver_processed_at"), with_extra=with_extra)
-
-
 def state_batch_function(spark: SparkSession, spec: TableSpec, state_root: str, quarantine_root: str,
                          with_extra: bool = False,
                          on_batch_written: Callable[[int], None] | None = None):
@@ -88,18 +79,68 @@ def state_batch_function(spark: SparkSession, spec: TableSpec, state_root: str,
     return apply
 
 
-def start_state(spark: SparkSession, bronze: DataFrame, spec: TableSpec, state_root: str,
-                quarantine_root: str, checkpoint: str, trigger: str | None = DEFAULT_TRIGGER,
-                with_extra: bool = False, on_batch_written: Callable[[int], None] | None = None,
-                name: str | None = None) -> StreamingQuery:
-    w = (bronze.writeStream.option("checkpointLocation", checkpoint)
-         .foreachBatch(state_batch_function(spark, spec, state_root, quarantine_root, with_extra,
-                                            on_batch_written)))
+# ------------------------------------------------------------------ current state of a stream
+
+def keyed_changes(bronze: DataFrame, spec: TableSpec) -> DataFrame:
+    """The latest change of every id and every rejected message, as one streaming aggregation.
+
+    A valid change is keyed by its ``id``, a rejected message by its position
+    (``rejected``). Fields that the table gained later are kept in the map
+    ``extra``, so the stored schema does not change when one more appears, and
+    rows stored before read it as null.
+    """
+    decoded = cdc.decode(bronze, spec, with_extra=True).where("value is not null").withColumn("silver_processed_at", F.current_timestamp())
+    fields = F.map_from_entries(F.array(*(F.struct(F.lit(c), F.col(c).cast("string")) for c in spec.extra_columns))) if spec.extra_columns \
+        else F.lit(None).cast("map<string,string>")
+    change = F.struct("op", "ts_ms", "offset", "change_ts", *(c for c in spec.columns if c != spec.key), fields.alias("extra"), "silver_processed_at")
+    valid = F.col("is_change")
+    return decoded.groupBy(F.when(valid, F.col(spec.key)).alias("id"), F.when(~valid, F.struct(cdc.POSITION)).alias("rejected")).agg(
+        F.max_by(F.struct(F.when(valid, change).alias("change"), F.when(~valid, F.struct("value", "reason")).alias("fault")),
+                 F.struct(cdc.ORDER)).alias("latest"))
+
+
+def start_state(bronze: DataFrame, spec: TableSpec, checkpoint: str, trigger: str | None = DEFAULT_TRIGGER,
+                on_batch: Callable[[DataFrame, int], None] | None = None, name: str | None = None) -> StreamingQuery:
+    """Keep the current state and the quarantine of one topic in the query's own state store.
+
+    The store commits each micro-batch as a whole and writes only the keys that
+    the batch touched; a batch that is run again starts from the version before
+    it. ``on_batch`` is called with these keys' new rows before the batch is
+    committed to the checkpoint.
+    """
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        batch.write.format("noop").mode("overwrite").save()  # running the batch updates the store
+        if on_batch:
+            on_batch(batch, batch_id)
+
+    w = keyed_changes(bronze, spec).writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(apply)
     if name:
         w = w.queryName(name)
     return _trigger(w, trigger).start()
 
 
+def _stored(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """``id``, ``rejected``, ``change`` and ``fault`` of every key in the store, as of the last finished micro-batch."""
+    rows = spark.read.format("statestore").load(checkpoint)
+    key, latest = rows.schema["key"].dataType, rows.schema["value"].dataType
+    # Spark names the parts of the store itself; their order is that of keyed_changes().
+    named = f"struct<id:{key[0].dataType.simpleString()},rejected:{key[1].dataType.simpleString()}>"
+    return rows.select(F.col("key").cast(named).alias("key"), F.col("value")[latest[0].name].alias("latest")).select("key.*", "latest.*")
+
+
+def current_state(spark: SparkSession, checkpoint: str, spec: TableSpec, with_extra: bool = False) -> DataFrame:
+    """The public state that :func:`start_state` keeps: deletes removed, order columns hidden."""
+    latest = _stored(spark, checkpoint).where("rejected is null").select(F.col("id").alias(spec.key), "change.*")
+    for column in spec.extra_columns if with_extra else ():
+        latest = latest.withColumn(column, F.col("extra")[column])
+    return cdc.state_view(latest, spec, F.col("silver_processed_at"), with_extra=with_extra)
+
+
+def quarantined(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The messages that :func:`start_state` could not apply, one per position."""
+    return _stored(spark, checkpoint).where("rejected is not null").select("rejected.*", "fault.*")
+
+
 def bronze_stream(spark: SparkSession, bronze_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Follow a bronze table written by :func:`start_bronze` (only files its
     commit log lists are read)."""

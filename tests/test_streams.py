@@ -1,11 +1,17 @@
 """Streams over inputs split into several files equal the batch jobs."""
 
+from dataclasses import replace
+
 import pytest
 
+from quizlake.operators import cdc
 from quizlake.plans import silver
 from quizlake.plans.warehouse import Warehouse
+from quizlake.schemas import STUDENTS
+from quizlake.sources.streams import message_stream
 from quizlake.sources.tables import list_dirs, read_messages, read_table
 from quizlake.streaming import jobs
+from tests.cases import c, d, messages, u
 from tests.helpers import spark_rows
 
 
@@ -22,17 +28,53 @@ def data_dir(sf001):
 def test_state_stream_in_micro_batches(spark, data_dir, tmp_path):
     msgs = read_messages(spark, data_dir, "submission_messages")
     src = land(msgs.orderBy("timestamp"), str(tmp_path / "landing"), 5)
-    q = jobs.state_stream(spark, src, jobs.SUBMISSIONS, str(tmp_path / "root"), max_files_per_trigger=1)
-    q.awaitTermination()
-    got = jobs.p.current_state(spark, str(tmp_path / "root/state/student_test_submission"), jobs.SUBMISSIONS)
+    checkpoint = str(tmp_path / "state")
+    jobs.state_stream(spark, src, jobs.SUBMISSIONS, checkpoint, max_files_per_trigger=1).awaitTermination()
+    got = jobs.p.current_state(spark, checkpoint, jobs.SUBMISSIONS)
     want = silver.run_silver_submission_state(spark, data_dir)
     assert spark_rows(got, ["silver_processed_at"]) == spark_rows(want, ["silver_processed_at"])
+    rejected = silver.run_cdc_quarantine(spark, data_dir).where("topic like '%submission'")
+    assert spark_rows(jobs.p.quarantined(spark, checkpoint).select(rejected.columns)) == spark_rows(rejected)
+
+
+def test_a_batch_writes_only_the_keys_it_touches(spark, tmp_path):
+    src, checkpoint, touched = str(tmp_path / "landing"), str(tmp_path / "state"), []
+    batches = [[(1, c(1, "a", 10)), (2, c(2, "b", 10)), (3, "no json")], [(4, u(1, "a", "A", 20))], [(5, u(2, "x", "old", 5)), (6, d(1, "A", 30))], [(7, c(1, "late", 25))]]
+    for rows in batches:
+        messages(spark, rows).coalesce(1).write.mode("append").parquet(src)
+        bronze = cdc.bronze_ingest(message_stream(spark, src))
+        jobs.p.start_state(bronze, STUDENTS, checkpoint, None,
+                           lambda batch, _: touched.append(sorted(r.id or -r.rejected.offset for r in batch.collect()))).awaitTermination()
+    assert touched == [[-3, 1, 2], [1], [1, 2], [1]]
+    assert [(r.id, r.student_name) for r in jobs.p.current_state(spark, checkpoint, STUDENTS).collect()] == [(2, "b")]
+
+
+def test_a_column_that_appears_between_two_runs(spark, data_dir, tmp_path):
+    """The first run does not know the column; the second does, and goes on with the same store."""
+    msgs = read_messages(spark, data_dir, "submission_messages").orderBy("timestamp")
+    src, checkpoint = str(tmp_path / "landing"), str(tmp_path / "state")
+    rows = msgs.collect()
+    for part, spec in ((rows[:len(rows) // 3], replace(jobs.SUBMISSIONS, extra_fields=())), (rows[len(rows) // 3:], jobs.SUBMISSIONS)):
+        spark.createDataFrame(part, msgs.schema).write.mode("append").parquet(src)
+        jobs.state_stream(spark, src, spec, checkpoint).awaitTermination()
+    got = jobs.p.current_state(spark, checkpoint, jobs.SUBMISSIONS, with_extra=True)
+    want = Warehouse(spark, data_dir).state(jobs.SUBMISSIONS, with_extra=True)
+    assert spark_rows(got, ["silver_processed_at"]) == spark_rows(want, ["silver_processed_at"])
+    assert got.where("client_version is not null").count() > 0
 
 
 def test_restart_equals_uninterrupted(spark, data_dir, tmp_path):
     msgs = read_messages(spark, data_dir, "submission_messages")
     src = land(msgs, str(tmp_path / "landing"), 6)
-    got = jobs.restart_run(spark, src, str(tmp_path / "root"), stop_after=2, fail_after_batch=2)
+    failed = []
+
+    def fail_once(batch, batch_id):
+        if batch_id == 2 and not failed:
+            failed.append(batch_id)
+            raise RuntimeError("simulated loss before the checkpoint commit")
+
+    got = jobs.restart_run(spark, src, str(tmp_path / "root"), stop_after=2, on_batch=fail_once)
+    assert failed == [2]
     want = silver.run_silver_submission_state(spark, data_dir)
     assert spark_rows(got, ["silver_processed_at"]) == spark_rows(want, ["silver_processed_at"])
     bronze = spark.read.parquet(str(tmp_path / "root/bronze/student_test_submission"))
@@ -41,15 +83,6 @@ def test_restart_equals_uninterrupted(spark, data_dir, tmp_path):
                    ["ingestion_timestamp"])
 
 
-def test_schema_evolution_across_batches(spark, data_dir, tmp_path):
-    msgs = read_messages(spark, data_dir, "submission_messages")
-    src = land(msgs.orderBy("timestamp"), str(tmp_path / "landing"), 4)
-    got = jobs.schema_evolution_state(spark, src, str(tmp_path / "root"), max_files_per_trigger=1)
-    one = jobs.run_dq_schema_evolution(spark, data_dir)
-    assert spark_rows(got, ["silver_processed_at"]) == spark_rows(one, ["silver_processed_at"])
-    assert "client_version" in got.columns
-
-
 def test_incremental_gold_in_micro_batches(spark, data_dir, tmp_path):
     w = Warehouse(spark, data_dir)
     msgs = read_messages(spark, data_dir, "submission_messages")
@@ -87,19 +120,10 @@ def test_live_activity(spark, data_dir, tmp_path):
 def test_snapshots_give_the_same_results(spark, data_dir, tmp_path, monkeypatch):
     """With a snapshot every two batches, readers start from snapshots."""
     monkeypatch.setattr(jobs.p, "SNAPSHOT_EVERY", 2)
-    msgs = read_messages(spark, data_dir, "submission_messages")
-    src = land(msgs.orderBy("timestamp"), str(tmp_path / "landing"), 6)
-    q = jobs.state_stream(spark, src, jobs.SUBMISSIONS, str(tmp_path / "root"), max_files_per_trigger=1)
-    q.awaitTermination()
-    state_root = str(tmp_path / "root/state/student_test_submission")
-    assert any(n.startswith("snapshot=") for n in list_dirs(spark, state_root))
-    got = jobs.p.current_state(spark, state_root, jobs.SUBMISSIONS)
-    want = silver.run_silver_submission_state(spark, data_dir)
-    assert spark_rows(got, ["silver_processed_at"]) == spark_rows(want, ["silver_processed_at"])
-
     sess = read_table(spark, data_dir, "test_sessions")
     live = jobs.live_activity(spark, land(sess, str(tmp_path / "sess"), 5), str(tmp_path / "live"),
                               max_files_per_trigger=1)
+    assert any(n.startswith("snapshot=") for n in list_dirs(spark, str(tmp_path / "live/sessions")))
     one = jobs.live_activity(spark, land(sess, str(tmp_path / "sess1"), 1), str(tmp_path / "live1"))
     assert spark_rows(live) == spark_rows(one)
 
