@@ -37,18 +37,6 @@ def bronze_ingest(messages: DataFrame, now: Column | None = None) -> DataFrame:
     )
 
 
-def unlanded(messages: DataFrame, landed: DataFrame | None) -> DataFrame:
-    """The messages whose position ``landed`` does not hold, repeats included.
-
-    Positions are compared without the messages' texts; the few new ones then
-    select their messages. Neither order nor broker time matters, so a message
-    that an earlier run held back or that arrives late is found."""
-    if landed is None:
-        return messages
-    new = messages.select(POSITION).join(landed.select(POSITION), POSITION, "left_anti").distinct()
-    return messages.join(new, POSITION, "left_semi").select(messages.columns)
-
-
 #: Unquoted JSON values that a text field would take over as their text.
 _UNQUOTED = r"^(-?\d|true$|false$|\[|\{)"
 #: Change times beyond the year 9999 are no timestamps.

@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quizlake.operators import cdc, scd2
+from quizlake.operators import cdc, offsets, scd2
 from quizlake.plans.warehouse import Warehouse
 from quizlake.schemas import STUDENTS, TEACHERS, TableSpec
 from quizlake.session import run_dir
@@ -58,7 +58,7 @@ def history_run(spark: SparkSession, data_dir: str, spec: TableSpec, root: str,
     Lands the messages that no earlier run has landed, and of these only those
     with a broker timestamp of at most ``upto`` (all if it is None). A message
     that arrives late or was held back is therefore never missed. The run writes
-    its bronze messages, their typed changes, each key's last applied change and
+    its bronze messages, the offsets landed so far, the messages' typed changes, each key's last applied change and
     the merged history to folders of its own. It counts once its history is
     written, so an interrupted run leaves nothing behind for others.
     """
@@ -72,10 +72,11 @@ def history_run(spark: SparkSession, data_dir: str, spec: TableSpec, root: str,
     bronze = cdc.bronze_ingest(read_messages(spark, data_dir, spec.source_table), w.now)
     if upto is not None:
         bronze = bronze.where(F.col("kafka_timestamp") <= F.lit(upto).cast("timestamp"))
-    if prev:
-        bronze = cdc.unlanded(bronze, spark.read.schema(bronze.schema).parquet(*(f"{root}/{n}/bronze" for n in runs)))
-    write_table(bronze, f"{run}/bronze")
+    known = spark.read.parquet(f"{root}/{prev}/landed") if prev else None
+    write_table(offsets.unlanded(bronze, known), f"{run}/bronze")
     landed = spark.read.schema(bronze.schema).parquet(f"{run}/bronze")
+    ranges = offsets.landed_ranges(landed)
+    write_table(offsets.merge_ranges(ranges.unionByName(known)) if prev else ranges, f"{run}/landed")
     # Typed changes of this run, bucketed by key: a later rebuild of a few keys
     # reads only their buckets and parses no JSON again.
     # Repartitioning on the bucket writes one file per bucket and run instead of
