@@ -10,14 +10,11 @@ from pyspark.sql import functions as F
 from quizlake.functions import z_interleave
 
 
-def write_partitioned(df: DataFrame, path: str, date_col: str, order_col: str,
-                      files_hint: int | None = None) -> None:
-    """One folder per value of ``date_col``. Rows are range-partitioned on
-    ``(date_col, order_col)`` first, so every task writes a contiguous date range
-    and a busy date is split over several tasks instead of landing in one."""
-    n = files_hint or df.sparkSession.sparkContext.defaultParallelism
-    (df.repartitionByRange(n, date_col, order_col)
-       .write.partitionBy(date_col).parquet(path))
+def write_partitioned(df: DataFrame, path: str, date_col: str) -> None:
+    """One folder per value of ``date_col``. Spark evens out the tasks by measured
+    size: small dates share one, and a busy date is split over several, so files
+    stay alike however much data there is."""
+    df.hint("rebalance", F.col(date_col)).write.partitionBy(date_col).parquet(path)
 
 
 def z_order_key(df: DataFrame, a: str, b: str, bits: int = 10, rel_err: float = 0.001,
@@ -47,12 +44,13 @@ def z_order_key(df: DataFrame, a: str, b: str, bits: int = 10, rel_err: float =
     return out.drop("_za", "_zb", "_ba", "_bb")
 
 
-def write_z_ordered(df: DataFrame, path: str, a: str, b: str, key: str, n_files: int | None = None,
-                    stats: DataFrame | None = None) -> None:
+def write_z_ordered(df: DataFrame, path: str, a: str, b: str, key: str, rows_per_file: int = 4_000_000,
+                    min_files: int = 8, stats: DataFrame | None = None) -> None:
     """Cluster rows on ``a`` and ``b`` together: range-partition on the Z value, then
     on the unique ``key`` (which splits a pair with very many rows), into files, sort each file by it. Parquet writes per-row-group min/max
-    statistics, which a filter on either column then uses to skip files."""
-    n = n_files or df.sparkSession.sparkContext.defaultParallelism
+    statistics, which a filter on either column then uses to skip files. The number of files
+    follows the number of rows, which is counted in ``stats`` if given."""
+    n = max(min_files, -(-(stats if stats is not None else df).count() // rows_per_file))
     z = z_order_key(df, a, b, stats=stats)
     (z.repartitionByRange(n, "_z", key).sortWithinPartitions("_z").drop("_z")
       .write.parquet(path))

@@ -50,13 +50,13 @@ def submission_timeliness(attempts: DataFrame, tests: DataFrame) -> DataFrame:
 
 
 def failed_submission_rate(attempts: DataFrame, status: DataFrame) -> DataFrame:
-    sub = attempts.where(F.col("is_test_submitted")).select("submission_id", "status_id")
-    total = sub.agg(F.count(F.lit(1)).alias("_total"))  # one row
+    sub = attempts.where(F.col("is_test_submitted")).select("status_id")
     name = F.col("status_name")
     failed = name.like("%fail%") | name.like("%error%") | (name == "Expired")
-    g = (sub.join(status.where(failed), "status_id").groupBy("status_name")
+    # All other attempts are one group without a name, so the total comes from the same pass.
+    g = (sub.join(status.where(failed), "status_id", "left").groupBy("status_name")
          .agg(F.count(F.lit(1)).alias("count_of_failed_submissions")))
-    return (g.crossJoin(F.broadcast(total))
+    return (g.withColumn("_total", F.sum("count_of_failed_submissions").over(Window.partitionBy())).where("status_name is not null")
             .select("status_name", "count_of_failed_submissions",
                     pct("count_of_failed_submissions", "_total").alias("percentage_of_total_submitted"))
             .orderBy(F.desc("count_of_failed_submissions"), "status_name"))

@@ -14,7 +14,7 @@ def run_layout_partitioned_write(spark: SparkSession, data_dir: str) -> DataFram
     fact = Warehouse(spark, data_dir).fact_answer.withColumn(
         "answer_date", F.to_date("question_submission_timestamp"))
     path = f"{run_dir(spark, 'layout_partitioned')}/fact_question_answer"
-    layout.write_partitioned(fact, path, "answer_date", "answer_id")
+    layout.write_partitioned(fact, path, "answer_date")
     return spark.read.parquet(path)
 
 

@@ -181,6 +181,7 @@ def attempt_fact_batch_function(fact_root: str, spec: TableSpec, sessions: DataF
     deletes). Other attempts' rows are not written."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # both the rows and the removals come from it
         live = cdc.state_view(batch, spec)
         fact = gold.fact_student_test_attempt(live, sessions).withColumn("_deleted", F.lit(False))
         gone = batch.where(F.col("op") == "d").select(F.col("id").alias("submission_id"))
@@ -189,6 +190,7 @@ def attempt_fact_batch_function(fact_root: str, spec: TableSpec, sessions: DataF
                                                  if f.name not in ("submission_id", "_deleted")],
                               F.lit(True).alias("_deleted")).select(*fact.columns)
         write_batch(fact.unionByName(removed).withColumn("_batch", F.lit(batch_id)), fact_root, batch_id)
+        batch.unpersist()
         maybe_snapshot(batch.sparkSession, fact_root, batch_id,
                        lambda r: latest_version(r, ["submission_id"]), SNAPSHOT_EVERY)
 

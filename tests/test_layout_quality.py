@@ -82,3 +82,17 @@ def test_one_test_filter_reaches_answer_and_question_scans(spark, sf001):
     qs = [s for s in scans if "questions" in s]
     assert ans and all("EqualTo(test_id" in s for s in ans)
     assert qs and all("EqualTo(test_id" in s for s in qs)
+
+
+def test_file_numbers_follow_the_data(spark, tmp_path):
+    import glob
+
+    from quizlake.operators.layout import write_partitioned, write_z_ordered
+
+    rows = spark.range(6000).selectExpr("id", "id % 50 a", "id % 7 b", "if(id < 5900, 1, id % 3) day").repartition(6)
+    for per_file, files in ((6000, 2), (1000, 6), (500, 12)):
+        write_z_ordered(rows, f"{tmp_path}/z{files}", "a", "b", "id", rows_per_file=per_file, min_files=2)
+        assert len(glob.glob(f"{tmp_path}/z{files}/*.parquet")) == files
+    write_partitioned(rows, f"{tmp_path}/days", "day")
+    assert {d: len(glob.glob(f"{tmp_path}/days/day={d}/*.parquet")) for d in range(3)} == {0: 1, 1: 1, 2: 1}
+    assert spark.read.parquet(f"{tmp_path}/days").count() == 6000
