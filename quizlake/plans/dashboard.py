@@ -104,8 +104,9 @@ def daily_test_activity(attempts: DataFrame) -> DataFrame:
 
 def answer_timeline(answers: DataFrame, questions: DataFrame, attempts: DataFrame) -> DataFrame:
     q = questions.select("question_id", "question_text")
-    a = attempts.select("submission_id", "test_start_timestamp")
-    j = answers.select("answer_id", "submission_id", "student_id", "question_id",
+    # The attempt also names the student, so the answers' own lookup of it is not needed.
+    a = attempts.select("submission_id", "student_id", "test_start_timestamp")
+    j = answers.select("answer_id", "submission_id", "question_id",
                        "question_submission_timestamp", "time_taken_for_question_seconds") \
                .join(q, "question_id").join(a, "submission_id")
     w = Window.partitionBy("submission_id").orderBy("question_submission_timestamp", "answer_id")
@@ -397,6 +398,7 @@ def run_time_by_category_difficulty(spark: SparkSession, data_dir: str) -> DataF
 
 def run_question_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     w = Warehouse(spark, data_dir)
+    w.store_submissions()
     answers = answer_students(w.table("answer_details", ["submission_id", "question_id", "test_id"]),
                               w.submission_state)
     return question_funnel(answers, w.dim_question, w.fact_attempt)
@@ -406,6 +408,7 @@ def run_question_funnel_one_test(spark: SparkSession, data_dir: str, p_test_id:
     """Funnel of one test; the bound test id filters the answer and question
     scans before any join. Without a parameter the busiest test is shown."""
     w = Warehouse(spark, data_dir)
+    w.store_submissions()
     if p_test_id is None:
         p_test_id = default_test(w)
     tid = F.lit(p_test_id).cast("long")

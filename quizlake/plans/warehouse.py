@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from quizlake.operators import cdc
 from quizlake.plans import gold
 from quizlake.schemas import SPEC_BY_SOURCE, SUBMISSIONS, STUDENTS, TEACHERS, TABLE_COLUMNS, TableSpec
+from quizlake.session import run_dir
+from quizlake.sources.sinks import write_table
 from quizlake.sources.tables import read_messages, read_table
 
 TOPIC_TABLES = ("submission_messages", "student_messages", "teacher_messages")
@@ -61,6 +63,13 @@ class Warehouse:
         name) instead of deriving it from the change logs."""
         self._silver = dict(states)
 
+    def store_submissions(self) -> None:
+        """Write the attempts' current state once, for a job that reads it several
+        times; the change log is then parsed once."""
+        path = run_dir(self.spark, "submission_state")
+        write_table(self.state(SUBMISSIONS), path)
+        self.use_silver({SUBMISSIONS.name: self.spark.read.parquet(path)})
+
     def _current(self, spec: TableSpec) -> DataFrame:
         stored = getattr(self, "_silver", {}).get(spec.name)
         return stored if stored is not None else self.state(spec)
