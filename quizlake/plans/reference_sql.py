@@ -141,6 +141,7 @@ _QUERIES: dict[str, tuple[str, ...]] = {
     "fact_session": ("sessions_utc",),
     "store_retry_duplicates": ("answers_utc",),
     "question_option_distribution": (),
+    "attempt_regrade": ("answers_utc", "submission_state"),
 }
 
 # Statements written here rather than in a file: thin selections over a layer.
