@@ -131,12 +131,35 @@ def link_to_leaders(ids: np.ndarray, sketches: np.ndarray, leaders: list[tuple[i
         known += 1
 
 
+def stars(edges: np.ndarray) -> np.ndarray:
+    """The fewest edges that connect the same ids: one from the least id of each component to every other."""
+    ids, at = np.unique(edges, return_inverse=True)
+    at, root = at.reshape(-1, 2), np.arange(len(ids))
+    while True:
+        ends = root[at]
+        least, lower = ends.min(axis=1), root.copy()
+        np.minimum.at(lower, ends[:, 0], least)
+        np.minimum.at(lower, ends[:, 1], least)
+        lower = lower[lower]
+        if (lower == root).all():
+            return np.column_stack([ids[root], ids])[root < np.arange(len(ids))]
+        root = lower
+
+
+#: Edges that a task collects before it reduces them to stars.
+EDGES = 1 << 19
+
+
 def candidate_links(described: DataFrame) -> DataFrame:
-    """Edges ``(a, b)`` that connect all documents which share a signature and are roughly alike."""
+    """Edges ``(a, b)`` that connect all documents which share a signature and are roughly alike.
+
+    Only the connections matter, so a task sends one edge for each of its
+    documents, in however many signatures and to however many leaders it is linked.
+    """
     rows = described.filter("id is not null").select(F.explode("signatures").alias("signature"), "id", "sketch")
 
     def run(batches):
-        current, leaders = None, []
+        current, leaders, found, waiting = None, [], np.empty((0, 2), np.int64), 0
         for batch in batches:
             signature, ids = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("signature", "id"))
             if not len(ids):
@@ -150,10 +173,17 @@ def candidate_links(described: DataFrame) -> DataFrame:
                 if signature[start] != current:
                     current, leaders = signature[start], []
                 edges += link_to_leaders(ids[start:end], sketches[start:end], leaders)
-            edges = np.unique(np.array(edges, np.int64).reshape(-1, 2), axis=0)
-            yield pa.record_batch([pa.array(edges[:, 0]), pa.array(edges[:, 1])], ["a", "b"])
-
-    return rows.repartition("signature").sortWithinPartitions("signature", "id").mapInArrow(run, "a long, b long").distinct()
+            found = np.concatenate([found, np.array(edges, np.int64).reshape(-1, 2)])
+            if len(found) - waiting > EDGES:
+                found = stars(found)
+                waiting = len(found)
+                if waiting > EDGES:
+                    yield pa.record_batch([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
+                    found, waiting = found[:0], 0
+        found = stars(found)
+        yield pa.record_batch([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
+
+    return rows.repartition("signature").sortWithinPartitions("signature", "id").mapInArrow(run, "a long, b long")
 
 
 def links_within(ids: np.ndarray, sets: list[np.ndarray], percent: int, first: np.ndarray | None = None) -> list[tuple[int, int]]:
