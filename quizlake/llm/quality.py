@@ -20,8 +20,9 @@ from quizlake.llm.common import fresh, stored, utf8
 
 BUCKETS = 1 << 16
 #: n-grams of the text that a weight is stated for. Without it, a slight difference in
-#: the mix of languages would outweigh everything else in a long document.
-STANDARD_LENGTH = 256
+#: the mix of languages would outweigh everything else in a long document. The longer
+#: it is, the less the noise decides who is drawn.
+STANDARD_LENGTH = 32
 
 
 def n_grams(text: bytes) -> np.ndarray:

@@ -205,6 +205,22 @@ def test_quality_on_held_out_documents(spark, sf01):
     assert few.count() == 100
 
 
+def test_chance_decides_between_documents_of_like_weight(spark):
+    # Made-up texts, from wholly unlike the good ones to wholly like them.
+    rng = random.Random(3)
+    rows = [(i, " ".join(rng.choice(("tea", "cup") if rng.random() * 400 < i else ("dog", "cat", "tea")) for _ in range(40))) for i in range(400)]
+    docs = spark.createDataFrame([*rows, (400, None), (401, ""), (399, rows[399][1])], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, True) for i in range(300, 400, 5)], "id long, good boolean")
+    draws = [quality.resample(docs, labels, keep=100, seed=seed).filter("doc_id < 399").select("doc_id", "quality.*").collect() for seed in (1, 1, 2, 3)]
+    first, again, *others = [{r.doc_id for r in draw if r.kept} for draw in draws]
+    assert first == again and first != others[0] != others[1]
+    ranked = [r.doc_id for r in sorted(draws[0], key=lambda r: r.log_weight)]
+    times = collections.Counter(i for drawn in (first, *others) for i in drawn)
+    light, middle, heavy = (sum(times[i] for i in ranked[at:at + 133]) for at in (0, 133, 266))
+    assert light < middle < heavy < 3 * 133
+    assert quality.resample(docs.limit(0), labels).count() == 0
+
+
 def test_main_text(spark):
     # Made-up pages that are not among the training pages.
     page = ("<body><div class='menu'><a href='/'>Start</a></div><article><h1>Tea &amp; cake</h1><p>Warm  the\n pot<br>first.<p>Pour.<script>x('</p>')</script></article>"
@@ -238,3 +254,13 @@ def test_preferences(spark):
     assert [tuple(x) for x in got[1].rejected] == [("<|assistant|>\n", False), ("5<|end|>\n", True)]
     assert (got[2].n_shared, got[2].chosen, got[2].rejected) == (1, [], [])
     assert (got[3].prompt, got[3].rejected) == ("", []) and set(got) == {1, 2, 3}
+
+
+def test_stars_connect_what_the_edges_connect():
+    from quizlake.llm.jaccard_join import stars
+
+    edges = np.array([(9, 4), (4, 7), (7, 9), (5, 5), (30, 20), (20, 31), (31, 32), (3, 32)], np.int64)
+    assert sorted(map(tuple, stars(edges).tolist())) == [(3, 20), (3, 30), (3, 31), (3, 32), (4, 7), (4, 9)]
+    chain = np.column_stack([np.arange(1, 1000), np.arange(999)])[::-1]
+    assert {tuple(e) for e in stars(chain).tolist()} == {(0, i) for i in range(1, 1000)}
+    assert stars(np.empty((0, 2), np.int64)).shape == (0, 2)
