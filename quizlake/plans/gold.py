@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quizlake.functions import epoch_diff
+from quizlake.operators.asof import as_of
 
 
 def _stamp(now: Column | None) -> Column:
@@ -115,23 +116,19 @@ def fact_attempt_versioned(attempts: DataFrame, tests: DataFrame, students: Data
     """Attempts with the student and the teacher as they were at the start.
 
     ``students`` and ``teachers`` are type 2 histories. Their versions never
-    overlap, so at most one matches and no attempt is doubled.
+    overlap, so only the last one that began by then can have been valid.
     """
-    def versions(history: DataFrame, who: str) -> DataFrame:
-        return history.select(F.col(f"{who}_id").alias(f"_{who}"), F.col("surrogate_id").alias(f"{who}_surrogate_id"), f"{who}_name",
-                              F.col("email").alias(f"{who}_email"), F.col("start_date").alias(f"{who}_valid_from"),
-                              F.col("end_date").alias(f"_{who}_end"))
-
-    def valid(who: str) -> Column:
-        at, end = F.col("test_start_timestamp"), F.col(f"_{who}_end")
-        return (F.col(f"{who}_id") == F.col(f"_{who}")) & (F.col(f"{who}_valid_from") <= at) & (end.isNull() | (at < end))
-
-    return (attempts.select("submission_id", "student_id", "test_id", "test_start_timestamp")
-            .join(tests.select(F.col("id").alias("test_id"), "teacher_id"), "test_id", "left")
-            .join(versions(students, "student"), valid("student"), "left")
-            .join(versions(teachers, "teacher"), valid("teacher"), "left")
-            .select("submission_id", "student_id", "test_id", "teacher_id", "test_start_timestamp",
-                    *(f"{who}_{c}" for who in ("student", "teacher") for c in ("surrogate_id", "name", "email", "valid_from"))))
+    found = (attempts.select("submission_id", "student_id", "test_id", "test_start_timestamp")
+             .join(tests.select(F.col("id").alias("test_id"), "teacher_id"), "test_id", "left"))
+    for who, history in (("student", students), ("teacher", teachers)):
+        versions = history.select(f"{who}_id", "surrogate_id", F.col(f"{who}_name").alias("name"), "email",
+                                  F.col("start_date").alias("valid_from"), "end_date")
+        merged = as_of(found, versions, f"{who}_id", "test_start_timestamp", "valid_from")
+        valid = F.col("version.end_date").isNull() | (F.col("test_start_timestamp") < F.col("version.end_date"))
+        found = merged.select(*found.columns, *(F.when(valid, F.col(f"version.{c}")).alias(f"{who}_{c}")
+                                                for c in ("surrogate_id", "name", "email", "valid_from")))
+    return found.select("submission_id", "student_id", "test_id", "teacher_id", "test_start_timestamp",
+                        *(f"{who}_{c}" for who in ("student", "teacher") for c in ("surrogate_id", "name", "email", "valid_from")))
 
 
 def normalized_option(col: Column) -> Column:

@@ -102,5 +102,6 @@ def run_fact_attempt_versioned(spark: SparkSession, data_dir: str) -> DataFrame:
     from quizlake.plans.history import dimension_history
 
     w = Warehouse(spark, data_dir)
+    w.store_submissions()  # read for the days of attempts and for the attempts themselves
     return publish(spark, "fact_attempt_versioned", gold.fact_attempt_versioned(
         w.fact_attempt, w.table("tests", ["id", "teacher_id"]), dimension_history(w, STUDENTS), dimension_history(w, TEACHERS)))
