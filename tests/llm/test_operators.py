@@ -181,6 +181,23 @@ def test_near_vectors(spark):
     assert all((got[i].n_links, got[i].component) == (0, i) for i in (201, 202, 203, 204))
 
 
+def test_trees_of_vectors_meet_without_a_shuffle(spark, monkeypatch, capsys):
+    stored = cover_tree.stored
+
+    def explained(df, job):
+        if job == "vector-links":
+            df.explain()
+        return stored(df, job)
+
+    monkeypatch.setattr(cover_tree, "stored", explained)
+    points = np.random.default_rng(2).normal(size=(60, 16)).astype(np.float32)
+    rows = [(i, points[i % 50].tolist()) for i in range(60)]
+    got = cover_tree.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), block=8)
+    assert {r.id: (r.n_links, r.component) for r in got.collect()} == {i: (int(i % 50 < 10), i % 50) for i in range(60)}
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and "Exchange" not in plan
+
+
 def test_phrase_fingerprints(docs, nothing):
     texts = {row[0]: row[1] or "" for row in corpus()}
     got = {r.doc_id: r for r in phrase_fingerprint.compare_with_next(docs, blocks=4).collect()}
