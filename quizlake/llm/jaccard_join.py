@@ -232,7 +232,9 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80, block: int =
     firsts = copies.select(F.col("first").alias("id")).distinct()
     same = described.filter("n > 0").select("id", "whole").join(copies, "whole").select(F.col("first").alias("a"), F.col("id").alias("b"))
 
-    families = connected_components(candidate_links(described)).join(firsts, "id", "left_semi")
+    # Equal sets share all signatures, so one of them finds the candidates of all.
+    once = described.join(copies.withColumnRenamed("whole", "_whole"), (F.col("whole") == F.col("_whole")) & (F.col("id") == F.col("first")), "left_semi")
+    families = connected_components(candidate_links(once)).join(firsts, "id", "left_semi")
     sizes = families.groupBy("component").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"), F.count("*").alias("members")).filter("members > 1")
     # Of a family in several blocks, each pair of blocks is a group of its own.
     members = (families.join(sizes, "component").withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))

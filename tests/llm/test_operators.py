@@ -146,6 +146,21 @@ def test_jaccard_groups(docs, nothing, n, percent):
     assert jaccard_join.near_groups(nothing, n, percent).count() == 0
 
 
+def test_equal_sets_look_for_candidates_once(spark, monkeypatch):
+    find, sizes = jaccard_join.candidate_links, []
+
+    def counted(described):
+        sizes.append(described.count())
+        return find(described)
+
+    monkeypatch.setattr(jaccard_join, "candidate_links", counted)
+    text = " ".join(words(5, 80))
+    rows = [(i, text if i % 2 else f"{text} more") for i in range(20)] + [(20, " ".join(words(6, 80)))]
+    got = jaccard_join.near_groups(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90)
+    assert {r.id: r.component for r in got.collect()} == {**{i: 0 for i in range(20)}, 20: 20}
+    assert sizes == [3]
+
+
 def test_one_of_several_equal_rows_stays_whole(spark):
     # Made-up texts: repeated rows, copies without an id, and a near copy of a row without one.
     a, b, c, d = (" ".join(words(seed, 80)) for seed in range(400, 404))
