@@ -26,7 +26,7 @@ ANCHOR = 32
 #: Bytes of one symbol of the transforms.
 SYMBOL = 40
 #: Bytes of windows that are merged at once, unless one anchor has more.
-_TOGETHER = 2 << 20
+_TOGETHER = 1 << 19
 #: Runs of one anchor that are merged at once; if it has more, they are dealt by longer anchors.
 _CROWD = 4_096
 #: A longer text is searched in parts that overlap by a window.

@@ -3,6 +3,7 @@
 import collections
 import hashlib
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -58,6 +59,17 @@ def test_repeated_strings(docs, nothing):
     assert suffix_dedup.drop_repeats(nothing).count() == 0
 
 
+def test_merging_windows_takes_little_memory():
+    data = np.random.default_rng(7).integers(97, 123, suffix_dedup._TOGETHER, np.uint8).tobytes()
+    texts = [data[i:i + 320] for i in range(0, len(data) - 320, 320)]
+    tracemalloc.start()
+    try:
+        assert not np.concatenate(suffix_dedup.repeated_windows(texts, np.ones(len(texts), int), 200)).any()
+        assert tracemalloc.get_traced_memory()[1] < 100 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_strings_around_a_frequent_phrase(spark, monkeypatch):
     # Made-up texts: one phrase in many surroundings, some of them shared, and a row that is there many times.
     phrase = (" ".join(words(3, 60)).encode()[:230]).decode(errors="ignore")
