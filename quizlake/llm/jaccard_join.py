@@ -1,11 +1,10 @@
 """Groups of documents whose sets of word n-grams are nearly equal.
 
 Candidates come from PartEnum signatures. Sets are put into bands of similar
-size. Within a band, two sets over the threshold differ in at most k features,
-so if the feature domain is split into more than k/2 parts, they differ in at
-most one feature of some part; of that part's three subparts, two are equal in
-both. Each signature is the hash of the features in two subparts of one part.
-Candidates are then compared exactly.
+size, each with its own division of the feature domain into small parts. If two
+sets differ in at most k features, at most k parts differ, so of the first k + 1
+parts in which a set has features, one is equal in both. Each signature is the
+hash of the features in one part. Candidates are then compared exactly.
 """
 
 from __future__ import annotations
@@ -50,10 +49,13 @@ def shingles(text: bytes, n: int) -> np.ndarray:
 def signatures(features: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of which two sets share one if ``100 * intersection >= percent * union``.
 
-    Subparts without features give no signature. A pair at the threshold shares
-    many signatures, so one that has only such ones in common is a rarity.
+    Such sets differ in at most ``differ`` features, so no set needs more than one
+    signature beyond that in a band. There are a quarter more parts than that for
+    the largest sets, as some have no features; a set with features in too few
+    parts signs all of them, and a pair that differs in every one is a rarity.
     """
     size, least = len(features), percent / 100
+    differ = size * (100 - percent) // percent
     found = []
     if 0 < size <= SMALL / least:
         found.append(_mix(features[:size - math.ceil(least * size - 1e-9) + 1]))
@@ -61,17 +63,13 @@ def signatures(features: np.ndarray, percent: int) -> np.ndarray:
     while size > SMALL and low * least <= size:
         high = low / least ** 3
         if size < high:  # in this band, or so near below it that a partner may be in it
-            k = math.floor((1 - least) / (1 + least) * 2 * high)
-            parts = k // 2 + 1
+            parts = math.ceil(1.25 * high * (1 - least) / least) + 1
             own = _mix(features + np.uint64(band))
-            at = (own >> np.uint64(32)) % np.uint64(3 * parts)
-            sums, counts = np.zeros(3 * parts, np.uint64), np.bincount(at.astype(np.int64), minlength=3 * parts)
-            np.add.at(sums, at.astype(np.int64), own)
-            sums, counts = sums.reshape(parts, 3), counts.reshape(parts, 3)
-            place = (np.arange(parts, dtype=np.uint64) * np.uint64(3) + np.uint64(band << 32))
-            for i, j in ((0, 1), (0, 2), (1, 2)):
-                value = _mix(_mix(sums[:, i] + place) + sums[:, j] + np.uint64(i + j))
-                found.append(value[counts[:, i] + counts[:, j] > 0])
+            at = ((own >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
+            sums = np.zeros(parts, np.uint64)
+            np.add.at(sums, at, own)
+            used = np.flatnonzero(np.bincount(at, minlength=parts))[:differ + 1]
+            found.append(_mix(_mix(sums[used] + used.astype(np.uint64) + np.uint64(band << 32))))
         low, band = high, band + 1
     return np.unique(np.concatenate(found)) if found else np.empty(0, np.uint64)
 

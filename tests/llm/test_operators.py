@@ -158,6 +158,16 @@ def test_jaccard_groups(docs, nothing, n, percent):
     assert jaccard_join.near_groups(nothing, n, percent).count() == 0
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_near_sets_share_one_of_few_signatures(percent):
+    rng = np.random.default_rng(5)
+    for size in range(20, 900, 11):
+        differ = size * (100 - percent) // percent  # the most features by which a set of this size differs from one like it
+        features = rng.integers(0, 1 << 63, size + differ, np.uint64)
+        one, other = (jaccard_join.signatures(np.sort(x), percent) for x in (features[:size], features))
+        assert len(np.intersect1d(one, other)) and len(one) <= 2 * (differ + 1) + jaccard_join.SMALL
+
+
 def test_equal_sets_look_for_candidates_once(spark, monkeypatch):
     find, sizes = jaccard_join.candidate_links, []
 
